@@ -86,7 +86,7 @@ def load_warehouse_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     out = run_folder(spark, "warehouse")
     pipeline.curate_games_model(spark, raw_dir, f"{out}/curated")
     database = "games_" + out.rsplit("-", 1)[-1]
-    return pipeline.load_warehouse_tables(spark, f"{out}/curated/csv", database, f"{out}/tables")
+    return pipeline.load_warehouse_tables(spark, f"{out}/curated", database, f"{out}/tables")
 
 
 def csv_export_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -121,12 +121,19 @@ def create_tables(spark: SparkSession, database: str, location: str) -> None:
         )
 
 
-def load_csv_into(spark: SparkSession, database: str, table: str, folder: str, overwrite: bool = False) -> tuple[str, int]:
+def load_csv_into(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    folder: str,
+    overwrite: bool = False,
+    source: DataFrame | None = None,
+) -> tuple[str, int]:
     """Load one exported CSV folder into a warehouse table, or refuse it.
 
     The header must name the declared columns in order, and the data as read
-    back must satisfy every NOT NULL and length rule; otherwise nothing is
-    loaded. Loading appends unless ``overwrite`` is set, so loading a folder
+    back (and ``source``, the table it was exported from, when given) must
+    satisfy every NOT NULL and length rule; otherwise nothing is loaded. Loading appends unless ``overwrite`` is set, so loading a folder
     twice doubles its rows. Returns (status, rows loaded).
     """
     declared = [c.name for c in CURATED_COLUMNS[table]]
@@ -136,6 +143,10 @@ def load_csv_into(spark: SparkSession, database: str, table: str, folder: str, o
     data = read_csv(spark, folder, curated_schema(table), strict=True)
     rules = checks.constraint_rules(table)
     violations = checks.quality.check_constraints(data, table, rules).agg(F.sum("violations")).first()[0]
+    if source is not None:
+        # The CSV writer drops a row whose every value is NULL, so rules are
+        # also checked on the table the export was made from.
+        violations += checks.quality.check_constraints(source, table, rules).agg(F.sum("violations")).first()[0]
     if violations:
         return "refused", 0
     seen = Observation(f"load_{table}")
@@ -143,16 +154,21 @@ def load_csv_into(spark: SparkSession, database: str, table: str, folder: str, o
     return "loaded", int(seen.get["rows"])
 
 
-def load_warehouse_tables(spark: SparkSession, csv_root: str, database: str, location: str) -> DataFrame:
-    """Create the six tables if absent and load each from its CSV folder.
+def load_warehouse_tables(
+    spark: SparkSession, curated_dir: str, database: str, location: str, fmt: str = DEFAULT_FORMAT
+) -> DataFrame:
+    """Create the six tables if absent and load each from its CSV export.
 
-    Each table is loaded from empty (overwrite). Returns
-    ``table_name, status, rows_loaded``.
+    ``curated_dir`` is the output of ``curate_games_model``: the stored
+    tables and their CSV export under ``csv/``. Each table is loaded from
+    empty (overwrite). Returns ``table_name, status, rows_loaded``.
     """
     create_tables(spark, database, location)
+    root = curated_dir.rstrip("/")
     results = []
     for table in CURATED_COLUMNS:
-        status, _ = load_csv_into(spark, database, table, f"{csv_root.rstrip('/')}/{table}", overwrite=True)
+        source = read_table(spark, f"{root}/{table}", fmt)
+        status, _ = load_csv_into(spark, database, table, f"{root}/csv/{table}", overwrite=True, source=source)
         loaded = spark.table(f"`{database}`.`{table}`").agg(F.count(F.lit(1)).alias("n"))
         results.append(loaded.select(
             F.lit(table).alias("table_name"), F.lit(status).alias("status"),
