@@ -1,9 +1,11 @@
-"""Global numbering and ranking without a single-partition window.
+"""Global numbering and ranking.
 
 A window with an ORDER BY but no PARTITION BY moves every row into one task.
-``number_rows`` instead range-partitions the rows on the sort keys, sorts
-each partition, tags rows with their position inside the partition and adds
-the sizes of all earlier partitions. Only one row per partition reaches the
+That is the right plan only for tables whose size has a domain bound, such
+as one row per country: pass ``bounded=True`` for those. For any other
+table ``number_rows`` range-partitions the rows on the sort keys, sorts each
+partition, tags rows with their position inside the partition and adds the
+sizes of all earlier partitions. Only one row per partition reaches the
 offset step, so the work stays spread over the cluster at any size.
 """
 
@@ -23,16 +25,22 @@ def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, partitions: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str, bounded: bool = False, partitions: int | None = None
+) -> DataFrame:
     """Add ``name`` = 1..n in the given global order, with no gaps or ties.
 
     Rows equal on every sort key get consecutive numbers in either order.
-    The sorted rows are checkpointed to the shared checkpoint folder so the
-    range boundaries and row positions stay fixed even if a task reruns.
+    With ``bounded`` the numbering is one lazy window over the whole table.
+    Otherwise the sorted rows are checkpointed to the shared checkpoint
+    folder, so range boundaries and row positions stay fixed even if a task
+    reruns.
     """
+    keys = _order(order)
+    if bounded:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*keys)))
     spark = df.sparkSession
     checkpoint_dir(spark)
-    keys = _order(order)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n_parts, *keys)
@@ -51,25 +59,30 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, partiti
 
 
 def rank_with_ties(
-    df: DataFrame, value: Column, name: str, descending: bool = True, nulls_last: bool = True
+    df: DataFrame, value: Column, name: str, descending: bool = True, nulls_last: bool = True, bounded: bool = False
 ) -> DataFrame:
     """Add ``name`` = 1 + the number of rows ordered strictly before.
 
     Equal values share a rank and leave a gap after them (1, 2, 2, 4); NULL
     values are equal to each other and sort last unless ``nulls_last`` is off.
+    ``bounded`` has the meaning it has in ``number_rows``.
     """
     if descending:
         key = value.desc_nulls_last() if nulls_last else value.desc_nulls_first()
     else:
         key = value.asc_nulls_last() if nulls_last else value.asc_nulls_first()
+    if bounded:
+        return df.withColumn(name, F.rank().over(Window.orderBy(key)))
     numbered = number_rows(df.withColumn("_rank_value", value), [key], "_position")
     first = numbered.groupBy("_rank_value").agg(F.min("_position").alias(name))
     joined = numbered.join(first, numbered["_rank_value"].eqNullSafe(first["_rank_value"]))
     return joined.drop(first["_rank_value"]).drop("_rank_value", "_position")
 
 
-def rank_lexicographic(df: DataFrame, descending: Sequence[str], tiebreak: Sequence[str], name: str) -> DataFrame:
+def rank_lexicographic(
+    df: DataFrame, descending: Sequence[str], tiebreak: Sequence[str], name: str, bounded: bool = False
+) -> DataFrame:
     """Number rows 1..n by the ``descending`` columns (NULLs last), then the
     ``tiebreak`` columns ascending."""
     order = [F.col(c).desc_nulls_last() for c in descending] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    return number_rows(df, order, name)
+    return number_rows(df, order, name, bounded=bounded)

@@ -88,7 +88,8 @@ def unmatched_medal_countries(fact_medals: DataFrame, fact_athlete_counts: DataF
 def rank_by_total(fact_medals: DataFrame) -> DataFrame:
     """Number medal rows 1..n by recomputed total, then code and name."""
     order = desc_then("total_medals", ["country_code", "country"])
-    ranked = number_rows(fact_medals.select("country_code", "country", "total_medals"), order, "total_rank")
+    # Medal rows are one per country, a domain bound, so one window ranks them.
+    ranked = number_rows(fact_medals.select("country_code", "country", "total_medals"), order, "total_rank", bounded=True)
     return ranked.select("country_code", "country", "total_medals", "total_rank")
 
 
@@ -102,7 +103,7 @@ def medal_rank_comparison(medals: DataFrame) -> DataFrame:
         F.col("total").alias("stated_total"), F.col("rank").alias("stated_rank"),
         F.col("total_validated").alias("total_medals"), F.col("rank_recomputed").alias("medal_rank"),
     )
-    tied = rank_with_ties(base, F.col("total_medals"), "tied_rank")
+    tied = rank_with_ties(base, F.col("total_medals"), "tied_rank", bounded=True)
     return tied.select(
         "country_code", "country", "stated_total", "stated_rank", "total_medals", "medal_rank",
         F.col("tied_rank").cast("int").alias("tied_rank"),

@@ -98,7 +98,11 @@ def clean_medals(raw: DataFrame) -> DataFrame:
         "country_code", "country", "gold", "silver", "bronze", "total", "rank",
         row_total("gold", "silver", "bronze").cast("int").alias("total_validated"),
     )
-    return rank_lexicographic(with_total, ["gold", "silver", "bronze"], ["country_code", "country"], "rank_recomputed")
+    # One row per country: the table's size is bounded by the number of
+    # countries at any scale, so the rank is one window over the whole table.
+    return rank_lexicographic(
+        with_total, ["gold", "silver", "bronze"], ["country_code", "country"], "rank_recomputed", bounded=True
+    )
 
 
 def rejected_athlete_rows(raw: DataFrame) -> DataFrame:

@@ -290,7 +290,7 @@ def team_roster_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def entries_roster_gender_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _games(spark, raw_dir)
-    return reconciliation.entries_roster_gender_reconciliation(g.tables["entries_gender"], g.model.dim_athlete)
+    return reconciliation.entries_roster_gender_reconciliation(g.table("entries_gender"), g.model.dim_athlete)
 
 
 def gender_balance_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -80,13 +80,16 @@ def country_medal_rank(model: GamesModel) -> DataFrame:
     Selections must be applied after ranking, never before.
     """
     per_country = model.fact_medals.groupBy("country").agg(F.sum("total_medals").alias("total_medals"))
-    ranked = rank_with_ties(per_country, F.coalesce(F.col("total_medals"), F.lit(0)), "country_medal_rank")
+    # One row per country name: bounded by the number of countries.
+    ranked = rank_with_ties(
+        per_country, F.coalesce(F.col("total_medals"), F.lit(0)), "country_medal_rank", bounded=True
+    )
     return ranked.select("country", "total_medals", F.col("country_medal_rank").cast("int"))
 
 
 def data_refresh_date(model: GamesModel, run_ts: str) -> DataFrame:
     """The 'last refreshed' value: the date of the run time the caller gives."""
-    return model.fact_medals.limit(1).select(F.to_date(F.lit(run_ts)).alias("data_refresh_date"))
+    return model.fact_medals.agg(F.max(F.to_date(F.lit(run_ts))).alias("data_refresh_date"))
 
 
 # Relationships -----------------------------------------------------------

@@ -7,7 +7,7 @@ shuffles (the athlete dedupe runs once per query).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.functions.text import UNKNOWN_COUNTRY
 from podium.plans import cleaning
-from podium.sources.raw import read_raw_tables
-from podium.sources.schemas import CURATED_COLUMNS
+from podium.sources.raw import read_raw
+from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS
 from podium.sources.tables import DEFAULT_FORMAT, read_table
 
 # Names that say nothing about a country: the fill-in for a missing name
@@ -84,69 +84,105 @@ def country_lookup(athletes: DataFrame) -> DataFrame:
     return preferred_country_names(pairs, "_n")
 
 
-@dataclass(frozen=True)
+MODEL_TABLES = (
+    "dim_athlete", "dim_country", "dim_discipline", "fact_medals",
+    "fact_gender_participation", "fact_athlete_counts", "country_lookup",
+)
+
+
 class GamesModel:
     """The curated tables plus the country lookup the relationships need.
 
-    Built either from raw tables (``from_raw``) or from curated output
-    (``from_curated``). Selections return a new model (see ``measures``).
+    Each table is given as a DataFrame or as a function that builds one; a
+    table is built the first time it is used, so a query pays only for the
+    tables it touches. Selections return a new model (see ``measures``).
     """
 
-    dim_athlete: DataFrame
-    dim_country: DataFrame
-    dim_discipline: DataFrame
-    fact_medals: DataFrame
-    fact_gender_participation: DataFrame
-    fact_athlete_counts: DataFrame
-    country_lookup: DataFrame
-    notes: dict = field(default_factory=dict, compare=False)
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]) -> None:
+        unknown = set(tables) - set(MODEL_TABLES)
+        if unknown or len(tables) != len(MODEL_TABLES):
+            raise ValueError(f"a model needs exactly the tables {MODEL_TABLES}")
+        self._sources = dict(tables)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in MODEL_TABLES:
+            raise AttributeError(name)
+        if name not in self._built:
+            source = self._sources[name]
+            self._built[name] = source() if callable(source) else source
+        return self._built[name]
 
     def with_tables(self, **tables: DataFrame) -> GamesModel:
-        return replace(self, **tables)
+        """A model with some tables replaced; the others stay shared and lazy."""
+        merged = {name: self._built.get(name, self._sources[name]) for name in MODEL_TABLES}
+        merged.update(tables)
+        return GamesModel(**merged)
 
 
-@dataclass
 class RawGames:
-    """The five raw tables and the cleaned forms derived from them."""
+    """The five raw tables and the cleaned forms derived from them.
+
+    Raw tables are opened on first use, so a query reads only its inputs.
+    """
 
-    tables: dict[str, DataFrame]
-    year: int = GAMES_YEAR
+    def __init__(
+        self,
+        tables: dict[str, DataFrame] | None = None,
+        year: int = GAMES_YEAR,
+        spark: SparkSession | None = None,
+        folder: str | None = None,
+    ) -> None:
+        self._tables = dict(tables or {})
+        self.year = year
+        self._spark = spark
+        self._folder = folder
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, year: int = GAMES_YEAR) -> RawGames:
-        return cls(read_raw_tables(spark, folder), year)
+        return cls(year=year, spark=spark, folder=folder)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._spark is None:
+                raise KeyError(name)
+            self._tables[name] = read_raw(self._spark, self._folder, name)
+        return self._tables[name]
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in RAW_SCHEMAS}
 
     @cached_property
     def athletes(self) -> DataFrame:
-        return cleaning.clean_athletes(self.tables["athletes"], self.year)
+        return cleaning.clean_athletes(self.table("athletes"), self.year)
 
     @cached_property
     def coaches(self) -> DataFrame:
-        return cleaning.clean_coaches(self.tables["coaches"])
+        return cleaning.clean_coaches(self.table("coaches"))
 
     @cached_property
     def teams(self) -> DataFrame:
-        return cleaning.clean_teams(self.tables["teams"])
+        return cleaning.clean_teams(self.table("teams"))
 
     @cached_property
     def entries_gender(self) -> DataFrame:
-        return cleaning.clean_entries_gender(self.tables["entries_gender"])
+        return cleaning.clean_entries_gender(self.table("entries_gender"))
 
     @cached_property
     def medals(self) -> DataFrame:
-        return cleaning.clean_medals(self.tables["medals"])
+        return cleaning.clean_medals(self.table("medals"))
 
     @cached_property
     def model(self) -> GamesModel:
-        athletes = self.athletes
         return GamesModel(
-            dim_athlete=dim_athlete(athletes),
-            dim_country=dim_country(athletes),
-            dim_discipline=dim_discipline(athletes),
-            fact_medals=fact_medals(self.medals),
-            fact_gender_participation=fact_gender_participation(self.entries_gender),
-            fact_athlete_counts=fact_athlete_counts(athletes),
-            country_lookup=country_lookup(athletes),
+            dim_athlete=lambda: dim_athlete(self.athletes),
+            dim_country=lambda: dim_country(self.athletes),
+            dim_discipline=lambda: dim_discipline(self.athletes),
+            fact_medals=lambda: fact_medals(self.medals),
+            fact_gender_participation=lambda: fact_gender_participation(self.entries_gender),
+            fact_athlete_counts=lambda: fact_athlete_counts(self.athletes),
+            country_lookup=lambda: country_lookup(self.athletes),
         )
 
 

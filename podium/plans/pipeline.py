@@ -69,7 +69,7 @@ def curate_games_model(
     stored = {t: read_table(spark, f"{out}/{t}", fmt) for t in CURATED_COLUMNS}
     for table, df in stored.items():
         export_csv(df, f"{out}/csv/{table}")
-    counts = [_count_rows("raw", t, raw.tables[t]) for t in RAW_SCHEMAS]
+    counts = [_count_rows("raw", t, raw.table(t)) for t in RAW_SCHEMAS]
     counts += [
         _count_rows("cleaned", "athletes", athletes),
         _count_rows("cleaned", "coaches", raw.coaches),
