@@ -103,3 +103,21 @@ def country_name_variants(athletes: DataFrame) -> DataFrame:
     # Pairs are already one row per spelling, so this window sees few rows per code.
     with_spellings = pairs.withColumn("_spellings", F.count(F.lit(1)).over(Window.partitionBy("country_code")))
     return with_spellings.where(F.col("_spellings") > 1).select("country_code", "country", "athletes")
+
+
+# Ages outside this range at the games point to a mistyped birth year.
+PLAUSIBLE_AGE = (10, 80)
+
+
+def implausible_ages(dim_athlete: DataFrame, youngest: int = PLAUSIBLE_AGE[0], oldest: int = PLAUSIBLE_AGE[1]) -> DataFrame:
+    """Per discipline: athletes, and those younger or older than plausible.
+
+    Cleaning keeps outlying birth years (they are data, not blanks); this
+    report shows where they sit so they can be fixed at the source.
+    """
+    age = F.col("age_at_games")
+    return dim_athlete.groupBy("discipline").agg(
+        F.count(F.lit(1)).alias("athletes"),
+        F.count_if(age < youngest).alias("too_young"),
+        F.count_if(age > oldest).alias("too_old"),
+    )

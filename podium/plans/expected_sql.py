@@ -541,6 +541,13 @@ JOIN (SELECT country_code FROM dim_country GROUP BY country_code HAVING count(*)
 GROUP BY c.country_code, c.country
 """)
 
+IMPLAUSIBLE_AGES = _with("""
+SELECT discipline, count(*) AS athletes,
+       count(*) FILTER (WHERE age_at_games < 10) AS too_young,
+       count(*) FILTER (WHERE age_at_games > 80) AS too_old
+FROM dim_athlete GROUP BY discipline
+""")
+
 TOP_COUNTRIES_BY_MEDALS = _with("""
 SELECT country, gold, silver, bronze, total_medals, medal_rank FROM fact_medals
 ORDER BY total_medals DESC NULLS LAST, country ASC, medal_rank ASC LIMIT 10
@@ -665,6 +672,7 @@ EXPECTED_SQL: dict[str, str] = {
     "athletes_with_country": ATHLETES_WITH_COUNTRY,
     "check_relationships": CHECK_RELATIONSHIPS,
     "country_name_variants": COUNTRY_NAME_VARIANTS,
+    "implausible_ages": IMPLAUSIBLE_AGES,
     "partitioned_athlete_table": DIM_ATHLETE,
     "merge_athlete_batches": DIM_ATHLETE,
     "stream_athlete_ingest": DIM_ATHLETE,

@@ -144,6 +144,10 @@ def country_name_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
     return checks.country_name_variants(_games(spark, raw_dir).athletes)
 
 
+def implausible_ages(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return checks.implausible_ages(_games(spark, raw_dir).model.dim_athlete)
+
+
 # Dashboard ------------------------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
