@@ -26,30 +26,23 @@ from podium.plans.cleaning import ATHLETE_COLUMNS, finish_athletes, preferred_at
 from podium.plans.model import dim_athlete
 from podium.sources.schemas import RAW_SCHEMAS
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType()), T.StructField("rows", T.LongType())])
+_COMMITS = T.StructType([T.StructField("version", T.LongType())])
 TRIPLE = ("country_code", "country", "discipline")
 
 
-def _committed(spark: SparkSession, store: str) -> DataFrame | None:
+def committed_versions(spark: SparkSession, store: str) -> list[int]:
+    """Versions recorded in a store's commit log (one small row each)."""
     try:
-        return spark.read.schema(_COMMITS).parquet(f"{store}/_commits")
+        log = spark.read.schema(_COMMITS).parquet(f"{store}/_commits")
     except AnalysisException:
-        return None
+        return []
+    return sorted(r.version for r in log.distinct().collect())
 
 
 def latest_version(spark: SparkSession, store: str, below: int | None = None) -> int | None:
     """Newest committed version of a store (optionally below a bound)."""
-    log = _committed(spark, store)
-    if log is None:
-        return None
-    if below is not None:
-        log = log.where(F.col("version") < below)
-    return log.agg(F.max("version")).first()[0]
-
-
-def is_committed(spark: SparkSession, store: str, version: int) -> bool:
-    log = _committed(spark, store)
-    return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
+    versions = [v for v in committed_versions(spark, store) if below is None or v < below]
+    return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, store: str, version: int, schema: T.StructType) -> DataFrame:
@@ -57,10 +50,13 @@ def read_version(spark: SparkSession, store: str, version: int, schema: T.Struct
 
 
 def commit(spark: SparkSession, store: str, df: DataFrame, version: int) -> None:
-    """Write ``df`` as version ``version`` and record it in the commit log."""
+    """Write ``df`` as version ``version``, then record it in the commit log.
+
+    The log entry is written only after the data folder is complete, so a
+    reader never sees a half-written version.
+    """
     df.write.mode("overwrite").parquet(f"{store}/v={version}")
-    rows = spark.read.parquet(f"{store}/v={version}").count()
-    spark.createDataFrame([(version, rows)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/_commits")
+    spark.createDataFrame([(version,)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/_commits")
 
 
 def empty_raw_athletes(spark: SparkSession) -> DataFrame:
@@ -81,9 +77,14 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int
     A version that is already committed is skipped, so rerunning a batch
     under the same version is harmless. Returns True when it wrote.
     """
-    if is_committed(spark, target, version):
+    versions = committed_versions(spark, target)
+    if version in versions:
         return False
-    previous = current_raw_target(spark, target, below=version)
+    earlier = [v for v in versions if v < version]
+    previous = (
+        read_version(spark, target, earlier[-1], RAW_SCHEMAS["athletes"]) if earlier
+        else empty_raw_athletes(spark)
+    )
     merged = preferred_athletes(previous.unionByName(batch.select(*ATHLETE_COLUMNS)))
     commit(spark, target, merged, version)
     return True
@@ -125,7 +126,7 @@ def update_counts(spark: SparkSession, target: str, counts: str, batch: DataFram
     (if counted) is taken out and their new one put in. Triples that reach
     zero are dropped. Skipped when the counts version is already committed.
     """
-    if is_committed(spark, counts, version):
+    if version in committed_versions(spark, counts):
         return False
     schema = RAW_SCHEMAS["athletes"]
     batch_ids = batch.select("athlete_id").distinct()

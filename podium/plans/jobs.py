@@ -90,7 +90,8 @@ def load_warehouse_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def csv_export_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return pipeline.csv_export_roundtrip(checks.curated_tables(_games(spark, raw_dir).model), run_folder(spark, "csv"))
+    model = _games(spark, raw_dir).stage_athletes().model
+    return pipeline.csv_export_roundtrip(checks.curated_tables(model), run_folder(spark, "csv"))
 
 
 def publish_dashboard_datasets(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -323,7 +324,7 @@ def medal_efficiency_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def link_athlete_records(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return estimates.link_athlete_records(_games(spark, raw_dir).model.dim_athlete)
+    return estimates.link_athlete_records(_games(spark, raw_dir).stage_athletes().model.dim_athlete)
 
 
 def inject_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:

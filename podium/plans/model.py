@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.functions.text import UNKNOWN_COUNTRY
 from podium.plans import cleaning
+from podium.session import checkpoint_dir
 from podium.sources.raw import read_raw
-from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS
+from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table
 
 # Names that say nothing about a country: the fill-in for a missing name
@@ -173,6 +174,17 @@ class RawGames:
     def medals(self) -> DataFrame:
         return cleaning.clean_medals(self.table("medals"))
 
+    def stage_athletes(self) -> RawGames:
+        """Materialise cleaned athletes once, for jobs that run several actions.
+
+        The rows go to the shared checkpoint folder, which also cuts their
+        lineage: later actions read them instead of repeating the dedupe.
+        """
+        checkpoint_dir(self.athletes.sparkSession)
+        self.__dict__["athletes"] = self.athletes.checkpoint(eager=True)
+        self.__dict__.pop("model", None)
+        return self
+
     @cached_property
     def model(self) -> GamesModel:
         return GamesModel(
@@ -186,13 +198,25 @@ class RawGames:
         )
 
 
+# Physical layout of the stored curated tables: the athlete dimension is
+# partitioned by country code, so a country selection reads one partition.
+CURATED_PARTITIONING = {"dim_athlete": ("country_code",)}
+
+
+def read_curated(spark: SparkSession, path: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Read a stored curated table (``table`` names its kind) with its
+    declared columns, in order."""
+    schema = curated_schema(table)
+    return read_table(spark, path, fmt, schema=schema).select(*schema.fieldNames())
+
+
 def model_from_curated(spark: SparkSession, folder: str, fmt: str = DEFAULT_FORMAT) -> GamesModel:
     """Open the six curated tables written by the curation job.
 
     The country lookup is rebuilt from ``fact_athlete_counts``, whose counts
     per (code, name) give the same preferred name as the athletes do.
     """
-    t = {name: read_table(spark, f"{folder.rstrip('/')}/{name}", fmt) for name in CURATED_COLUMNS}
+    t = {name: read_curated(spark, f"{folder.rstrip('/')}/{name}", name, fmt) for name in CURATED_COLUMNS}
     counts = t["fact_athlete_counts"]
     pairs = counts.groupBy("country_code", "country").agg(F.sum("athlete_count").alias("_n"))
     lookup = preferred_country_names(pairs, "_n")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.plans import checks, dashboard
 from podium.plans import model as star
-from podium.plans.model import GamesModel, RawGames, model_from_curated
+from podium.plans.model import CURATED_PARTITIONING, GamesModel, RawGames, model_from_curated, read_curated
 from podium.sources.csv import export_csv, read_csv
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
@@ -49,6 +49,19 @@ def curated_from_athletes(athletes: DataFrame, raw: RawGames) -> dict[str, DataF
     }
 
 
+def write_curated(df: DataFrame, table: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Write a curated table in its layout, replacing earlier output.
+
+    Partitioned tables are spread by (partition key, hash of the row's first
+    column) before writing, so a dominant key is written by several tasks.
+    """
+    keys = CURATED_PARTITIONING.get(table, ())
+    if keys:
+        salt = F.pmod(F.xxhash64(df.columns[0]), F.lit(PARTITION_WRITERS_PER_CODE))
+        df = df.repartition(*[F.col(k) for k in keys], salt)
+    write_table(df, path, fmt, partition_by=keys)
+
+
 def curate_games_model(
     spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = DEFAULT_FORMAT, year: int = GAMES_YEAR
 ) -> DataFrame:
@@ -65,8 +78,8 @@ def curate_games_model(
     write_table(raw.athletes, f"{out}/clean_athletes", fmt)
     athletes = read_table(spark, f"{out}/clean_athletes", fmt)
     for table, df in curated_from_athletes(athletes, raw).items():
-        write_table(df, f"{out}/{table}", fmt)
-    stored = {t: read_table(spark, f"{out}/{t}", fmt) for t in CURATED_COLUMNS}
+        write_curated(df, table, f"{out}/{table}", fmt)
+    stored = {t: read_curated(spark, f"{out}/{t}", t, fmt) for t in CURATED_COLUMNS}
     for table, df in stored.items():
         export_csv(df, f"{out}/csv/{table}")
     counts = [_count_rows("raw", t, raw.table(t)) for t in RAW_SCHEMAS]
@@ -167,7 +180,7 @@ def load_warehouse_tables(
     root = curated_dir.rstrip("/")
     results = []
     for table in CURATED_COLUMNS:
-        source = read_table(spark, f"{root}/{table}", fmt)
+        source = read_curated(spark, f"{root}/{table}", table, fmt)
         status, _ = load_csv_into(spark, database, table, f"{root}/csv/{table}", overwrite=True, source=source)
         loaded = spark.table(f"`{database}`.`{table}`").agg(F.count(F.lit(1)).alias("n"))
         results.append(loaded.select(
@@ -211,12 +224,8 @@ def partitioned_athlete_table(dim_athlete: DataFrame, path: str, fmt: str = DEFA
     is written by several tasks. NULL codes land in the default partition
     and read back as NULL; the declared schema keeps codes as text.
     """
-    salt = F.pmod(F.xxhash64("athlete_id"), F.lit(PARTITION_WRITERS_PER_CODE))
-    spread = dim_athlete.repartition(F.col("country_code"), salt)
-    write_table(spread, path, fmt, partition_by=["country_code"])
-    schema = curated_schema("dim_athlete")
-    back = read_table(dim_athlete.sparkSession, path, fmt, schema=schema)
-    return back.select(*schema.fieldNames())
+    write_curated(dim_athlete, "dim_athlete", path, fmt)
+    return read_curated(dim_athlete.sparkSession, path, "dim_athlete", fmt)
 
 
 def ingest_raw_csv(spark: SparkSession, drop_dir: str, out_dir: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
