@@ -31,7 +31,19 @@ def components_by_shared_keys(
     spark = nodes.sparkSession
     checkpoint_dir(spark)
     key_names = [k for k, _ in keys]
-    labels = nodes.select(F.col(node).alias("_node"), *[expr.alias(k) for k, expr in keys]) \
+    keyed = nodes.select(F.col(node).alias("_node"), *[expr.alias(k) for k, expr in keys]).checkpoint(eager=True)
+    # A node that shares no key value with another node is a component of
+    # its own; only the others take part in the iterations. Group sizes are
+    # counted map-side and joined back, so a hot key costs no single task.
+    shared = F.lit(False)
+    flagged = keyed
+    for k in key_names:
+        sizes = keyed.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias(f"_size_{k}"))
+        flagged = flagged.join(sizes, k, "left")
+        shared = shared | (F.coalesce(F.col(f"_size_{k}"), F.lit(0)) > 1)
+    flagged = flagged.withColumn("_shared", shared).drop(*[f"_size_{k}" for k in key_names]).checkpoint(eager=True)
+    alone = flagged.where(~F.col("_shared")).select(F.col("_node").alias(node), F.col("_node").alias("component"))
+    labels = flagged.where(F.col("_shared")).drop("_shared") \
         .withColumn("_label", F.col("_node")).checkpoint(eager=True)
     for _ in range(max_iterations):
         current = labels
@@ -53,4 +65,5 @@ def components_by_shared_keys(
         labels = labels.drop("_previous")
     else:
         raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-    return labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+    linked = labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
+    return linked.unionByName(alone)

@@ -19,11 +19,6 @@ from podium.sources.csv import export_csv, read_csv
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
 
-# Salt buckets per country code when writing the partitioned athlete table:
-# a dominant code is written by this many tasks instead of one.
-PARTITION_WRITERS_PER_CODE = 8
-
-
 def _count_rows(stage: str, table: str, df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(stage).alias("stage"), F.lit(table).alias("table_name"), "row_count"
@@ -52,18 +47,24 @@ def curated_from_athletes(athletes: DataFrame, raw: RawGames) -> dict[str, DataF
 def write_curated(df: DataFrame, table: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Write a curated table in its layout, replacing earlier output.
 
-    Partitioned tables are spread by (partition key, hash of the row's first
-    column) before writing, so a dominant key is written by several tasks.
+    Partitioned tables are range-partitioned on (partition key, first
+    column) before writing: a dominant key is split over several tasks by
+    its id range, while small keys share a task, so files stay few and even.
     """
     keys = CURATED_PARTITIONING.get(table, ())
     if keys:
-        salt = F.pmod(F.xxhash64(df.columns[0]), F.lit(PARTITION_WRITERS_PER_CODE))
-        df = df.repartition(*[F.col(k) for k in keys], salt)
+        spark = df.sparkSession
+        df = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys, df.columns[0])
     write_table(df, path, fmt, partition_by=keys)
 
 
 def curate_games_model(
-    spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = DEFAULT_FORMAT, year: int = GAMES_YEAR
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    fmt: str = DEFAULT_FORMAT,
+    year: int = GAMES_YEAR,
+    export: bool = True,
 ) -> DataFrame:
     """Read, clean, model, write and export; return row counts per stage.
 
@@ -71,7 +72,8 @@ def curate_games_model(
     ``<out>/<table>`` and a CSV export with a header per table under
     ``<out>/csv/<table>``. Cleaned coaches and teams are counted, not
     written. Returns ``stage, table_name, row_count`` (14 rows); curated
-    counts are taken from the tables as read back.
+    counts are taken from the tables as read back. ``export=False`` skips
+    the CSV export when only the stored tables are needed.
     """
     out = out_dir.rstrip("/")
     raw = RawGames.read(spark, raw_dir, year)
@@ -80,8 +82,9 @@ def curate_games_model(
     for table, df in curated_from_athletes(athletes, raw).items():
         write_curated(df, table, f"{out}/{table}", fmt)
     stored = {t: read_curated(spark, f"{out}/{t}", t, fmt) for t in CURATED_COLUMNS}
-    for table, df in stored.items():
-        export_csv(df, f"{out}/csv/{table}")
+    if export:
+        for table, df in stored.items():
+            export_csv(df, f"{out}/csv/{table}")
     counts = [_count_rows("raw", t, raw.table(t)) for t in RAW_SCHEMAS]
     counts += [
         _count_rows("cleaned", "athletes", athletes),
@@ -211,7 +214,7 @@ def publish_dashboard_datasets(
 
 def curated_model(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = DEFAULT_FORMAT) -> GamesModel:
     """Run the curation job and open its stored tables as a model."""
-    curate_games_model(spark, raw_dir, out_dir, fmt)
+    curate_games_model(spark, raw_dir, out_dir, fmt, export=False)
     return model_from_curated(spark, out_dir, fmt)
 
 
@@ -220,8 +223,8 @@ def curated_model(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = DE
 def partitioned_athlete_table(dim_athlete: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write the athlete dimension partitioned by country code and read it back.
 
-    Rows are spread by (code, hash of id) before writing, so a dominant code
-    is written by several tasks. NULL codes land in the default partition
+    Rows are range-partitioned by (code, id) before writing, so a dominant
+    code is written by several tasks. NULL codes land in the default partition
     and read back as NULL; the declared schema keeps codes as text.
     """
     write_curated(dim_athlete, "dim_athlete", path, fmt)
