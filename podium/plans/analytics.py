@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import exact_ratio_rounded, percent_of
+from podium.operators.aggregate import sum_by
 from podium.operators.ranking import number_rows, rank_with_ties
 from podium.operators.topk import desc_then, fetch_page, sort_desc, top_k
 
@@ -31,7 +32,7 @@ def female_pct_by_discipline(fact_gender_participation: DataFrame) -> DataFrame:
 
 def athletes_per_country_name(fact_athlete_counts: DataFrame) -> DataFrame:
     """Summed athlete counts per cleaned country name ('Unknown' is a group)."""
-    return fact_athlete_counts.groupBy("country").agg(F.sum("athlete_count").alias("total_athletes"))
+    return sum_by(fact_athlete_counts, ["country"], "athlete_count", "total_athletes")
 
 
 def top_countries_by_athletes(fact_athlete_counts: DataFrame, k: int = 15) -> DataFrame:
@@ -47,7 +48,7 @@ def country_athletes_page(fact_athlete_counts: DataFrame, page: int = 2, page_si
 
 def discipline_popularity(fact_athlete_counts: DataFrame) -> DataFrame:
     """Cleaned athletes per discipline across all countries, most first."""
-    summed = fact_athlete_counts.groupBy("discipline").agg(F.sum("athlete_count").alias("total_athletes"))
+    summed = sum_by(fact_athlete_counts, ["discipline"], "athlete_count", "total_athletes")
     return sort_desc(summed, "total_athletes", ["discipline"])
 
 

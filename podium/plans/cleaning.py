@@ -20,6 +20,7 @@ from podium.functions.text import (
     trim_or_default,
     trim_text,
 )
+from podium.operators.aggregate import drop_null_rows
 from podium.operators.dedupe import dedupe_by_key, number_within_key
 from podium.operators.ranking import rank_lexicographic
 
@@ -38,7 +39,7 @@ def preferred_athletes(raw: DataFrame, count_as: str | None = None) -> DataFrame
 def finish_athletes(kept: DataFrame, year: int = GAMES_YEAR) -> DataFrame:
     """Clean preferred raw rows: drop missing birth years, repair text, add age."""
     birth_year = F.col("birth_year").cast("int")
-    return kept.where(F.col("birth_year").isNotNull()).select(
+    return drop_null_rows(kept, "birth_year").select(
         "athlete_id",
         normalize_name("name").alias("name"),
         "gender",

@@ -73,18 +73,20 @@ def medals_per_athlete(model: GamesModel) -> DataFrame:
     )
 
 
-def country_medal_rank(model: GamesModel) -> DataFrame:
+def country_medal_rank(model: GamesModel, countries: Sequence[str] | None = None) -> DataFrame:
     """Rank every country name by summed medals against all countries.
 
     A NULL total counts as 0; equal totals share a rank and leave a gap.
-    Selections must be applied after ranking, never before.
+    ``countries`` (names) filters the result only after ranking, so a
+    selected country keeps the rank it has among all countries.
     """
     per_country = model.fact_medals.groupBy("country").agg(F.sum("total_medals").alias("total_medals"))
     # One row per country name: bounded by the number of countries.
     ranked = rank_with_ties(
         per_country, F.coalesce(F.col("total_medals"), F.lit(0)), "country_medal_rank", bounded=True
     )
-    return ranked.select("country", "total_medals", F.col("country_medal_rank").cast("int"))
+    ranked = ranked.select("country", "total_medals", F.col("country_medal_rank").cast("int"))
+    return ranked if countries is None else ranked.where(F.col("country").isin(list(countries)))
 
 
 def data_refresh_date(model: GamesModel, run_ts: str) -> DataFrame:

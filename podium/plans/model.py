@@ -229,3 +229,16 @@ def model_from_curated(spark: SparkSession, folder: str, fmt: str = DEFAULT_FORM
         fact_athlete_counts=counts,
         country_lookup=lookup,
     )
+
+
+def load_model(
+    spark: SparkSession, folder: str | None = None, database: str | None = None, fmt: str = DEFAULT_FORMAT
+) -> GamesModel:
+    """Open the reporting tables from a curated folder or a catalog database."""
+    if (folder is None) == (database is None):
+        raise ValueError("give exactly one of folder or database")
+    if folder is not None:
+        return model_from_curated(spark, folder, fmt)
+    t = {name: spark.table(f"`{database}`.`{name}`") for name in CURATED_COLUMNS}
+    pairs = t["fact_athlete_counts"].groupBy("country_code", "country").agg(F.sum("athlete_count").alias("_n"))
+    return GamesModel(country_lookup=preferred_country_names(pairs, "_n"), **t)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import GAMES_YEAR
+from podium.operators.aggregate import row_counts
 from podium.plans import checks, dashboard
 from podium.plans import model as star
 from podium.plans.model import CURATED_PARTITIONING, GamesModel, RawGames, model_from_curated, read_curated
@@ -19,12 +20,6 @@ from podium.sources.csv import export_csv, read_csv
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
 
-def _count_rows(stage: str, table: str, df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(stage).alias("stage"), F.lit(table).alias("table_name"), "row_count"
-    )
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -85,14 +80,11 @@ def curate_games_model(
     if export:
         for table, df in stored.items():
             export_csv(df, f"{out}/csv/{table}")
-    counts = [_count_rows("raw", t, raw.table(t)) for t in RAW_SCHEMAS]
-    counts += [
-        _count_rows("cleaned", "athletes", athletes),
-        _count_rows("cleaned", "coaches", raw.coaches),
-        _count_rows("cleaned", "teams", raw.teams),
-    ]
-    counts += [_count_rows("curated", t, stored[t]) for t in CURATED_COLUMNS]
-    return _union(counts)
+    return _union([
+        row_counts({t: raw.table(t) for t in RAW_SCHEMAS}, "raw"),
+        row_counts({"athletes": athletes, "coaches": raw.coaches, "teams": raw.teams}, "cleaned"),
+        row_counts(stored, "curated"),
+    ])
 
 
 def _count_all_columns(df: DataFrame) -> DataFrame:
@@ -208,8 +200,8 @@ def publish_dashboard_datasets(
     datasets = dashboard.dashboard_datasets(model, country)
     for name, df in datasets.items():
         write_table(df, f"{out}/{name}", fmt)
-    return _union([_count_rows("published", name, read_table(spark, f"{out}/{name}", fmt)) for name in datasets]) \
-        .select(F.col("table_name").alias("dataset_name"), "row_count")
+    written = {name: read_table(spark, f"{out}/{name}", fmt) for name in datasets}
+    return row_counts(written, "published").select(F.col("table_name").alias("dataset_name"), "row_count")
 
 
 def curated_model(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = DEFAULT_FORMAT) -> GamesModel:

@@ -158,3 +158,26 @@ def test_sketches_stay_within_their_bounds(spark, data_root):
         assert r.athletes == len(values)
         for q, got in ((0.5, r.median_age), (0.9, r.p90_age)):
             assert exact_q(values, max(q - 0.01, 0)) <= got <= exact_q(values, min(q + 0.01, 1))
+
+
+def test_grouped_helpers_and_row_counts(spark):
+    from podium.operators import aggregate
+
+    df = spark.createDataFrame([("a", 1), ("a", None), ("b", 3), (None, 4)], "k string, v int")
+    assert {r.k: r.n for r in aggregate.count_by(df, ["k"], "v", "n").collect()} == {"a": 1, "b": 1, None: 1}
+    assert aggregate.sum_by(df, [], "v").first().v == 8
+    assert {r.k: r.v for r in aggregate.avg_by(df, ["k"], "v").collect()} == {"a": 1.0, "b": 3.0, None: 4.0}
+    assert aggregate.drop_null_rows(df, "v").count() == 3
+    assert aggregate.project_rename(df, {"v": "value", "k": "key"}).columns == ["value", "key"]
+    counts = aggregate.row_counts({"one": df, "two": df.limit(1)}, "raw").collect()
+    assert sorted(map(tuple, counts)) == [("raw", "one", 4), ("raw", "two", 1)]
+
+
+def test_rank_stays_global_under_a_country_filter(spark, data_root):
+    from podium.plans import measures
+
+    model = RawGames.read(spark, f"{data_root}/sf0.001").model
+    everyone = {r.country: r.country_medal_rank for r in measures.country_medal_rank(model).collect()}
+    some = list(everyone)[-3:]
+    chosen = {r.country: r.country_medal_rank for r in measures.country_medal_rank(model, some).collect()}
+    assert chosen == {c: everyone[c] for c in some}

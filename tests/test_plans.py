@@ -57,3 +57,14 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<athlete_id:bigint,country_code:string>" in plan
     coaches = plan_text(jobs.coaches_by_event(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<coach_id:bigint,discipline:string,event:string>" in coaches
+
+
+def test_country_selection_reads_one_partition(spark, data_root, scratch):
+    from podium.plans import dashboard, pipeline
+    from podium.plans.model import load_model
+
+    pipeline.curate_games_model(spark, f"{data_root}/sf0.001", f"{scratch}/curated", export=False)
+    roster = dashboard.country_roster(load_model(spark, folder=f"{scratch}/curated"), "ARV")
+    plan = plan_text(roster)
+    assert "PartitionFilters: [isnotnull(country_code" in plan and "(country_code#" in plan
+    assert roster.count() == jobs.country_roster(spark, f"{data_root}/sf0.001").count()
