@@ -73,7 +73,7 @@ def curate_games_model(
     out = out_dir.rstrip("/")
     raw = RawGames.read(spark, raw_dir, year)
     write_table(raw.athletes, f"{out}/clean_athletes", fmt)
-    athletes = read_table(spark, f"{out}/clean_athletes", fmt)
+    athletes = read_table(spark, f"{out}/clean_athletes", fmt, schema=raw.athletes.schema)
     for table, df in curated_from_athletes(athletes, raw).items():
         write_curated(df, table, f"{out}/{table}", fmt)
     stored = {t: read_curated(spark, f"{out}/{t}", t, fmt) for t in CURATED_COLUMNS}
@@ -200,7 +200,7 @@ def publish_dashboard_datasets(
     datasets = dashboard.dashboard_datasets(model, country)
     for name, df in datasets.items():
         write_table(df, f"{out}/{name}", fmt)
-    written = {name: read_table(spark, f"{out}/{name}", fmt) for name in datasets}
+    written = {name: read_table(spark, f"{out}/{name}", fmt, schema=df.schema) for name, df in datasets.items()}
     return row_counts(written, "published").select(F.col("table_name").alias("dataset_name"), "row_count")
 
 
@@ -235,7 +235,7 @@ def ingest_raw_csv(spark: SparkSession, drop_dir: str, out_dir: str, fmt: str =
         typed = read_csv(spark, f"{drop_dir.rstrip('/')}/{table}", schema, strict=True, keep_spaces=True)
         write_table(typed, f"{out}/{table}", fmt)
     return _union([
-        read_table(spark, f"{out}/{t}", fmt).agg(F.count(F.lit(1)).alias("rows_read"))
+        read_table(spark, f"{out}/{t}", fmt, schema=RAW_SCHEMAS[t]).agg(F.count(F.lit(1)).alias("rows_read"))
         .select(F.lit(t).alias("table_name"), "rows_read")
         for t in RAW_SCHEMAS
     ])
@@ -244,4 +244,4 @@ def ingest_raw_csv(spark: SparkSession, drop_dir: str, out_dir: str, fmt: str =
 def quarantine_rejected_athletes(rejected: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write rejected raw athlete rows to a quarantine table and read it back."""
     write_table(rejected, path, fmt)
-    return read_table(rejected.sparkSession, path, fmt)
+    return read_table(rejected.sparkSession, path, fmt, schema=rejected.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.sources.schemas import RAW_SCHEMAS
@@ -30,8 +31,19 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one raw Parquet table ``<folder>/<table>.parquet`` and check it."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
+    """Read one raw Parquet table ``<folder>/<table>.parquet`` and check it.
+
+    A table folder without data files (an empty export) reads as an empty
+    table with the declared schema.
+    """
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+    return conform(df, table)
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -11,7 +11,7 @@ from conftest import duck, normalized
 from podium.plans import checks, pipeline
 from podium.plans.expected_sql import EXPECTED_SQL
 from podium.plans.incremental import current_counts, merge_batch, merge_batches, target_dim_athlete
-from podium.plans.model import RawGames
+from podium.plans.model import RawGames, load_model
 from podium.sources.csv import export_csv, read_csv
 from podium.sources.raw import SchemaMismatch, conform, read_raw_tables
 from podium.sources.schemas import RAW_SCHEMAS, curated_schema
@@ -134,3 +134,15 @@ def test_stream_resumes_after_restart(spark, data_root, scratch):
         normalized(con.execute(EXPECTED_SQL["dim_athlete"]).fetchall())
     assert normalized(map(tuple, current_counts(spark, run["counts"]).collect())) == \
         normalized(con.execute(EXPECTED_SQL["fact_athlete_counts"]).fetchall())
+
+
+def test_empty_inputs_give_empty_tables_with_schemas(spark, scratch):
+    for table, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/raw/{table}.parquet")
+    counts = pipeline.curate_games_model(spark, f"{scratch}/raw", f"{scratch}/out").collect()
+    assert len(counts) == 14 and all(r.row_count == 0 for r in counts)
+    model = load_model(spark, folder=f"{scratch}/out")
+    for table in checks.CURATED_COLUMNS:
+        stored = getattr(model, table)
+        assert stored.count() == 0
+        assert stored.columns == curated_schema(table).fieldNames()
