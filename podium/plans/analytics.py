@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import exact_ratio_rounded, percent_of
 from podium.operators.aggregate import sum_by
+from podium.operators.joins import join_to_aggregate
 from podium.operators.ranking import number_rows, rank_with_ties
 from podium.operators.topk import desc_then, fetch_page, sort_desc, top_k
 
@@ -69,8 +70,9 @@ def medal_efficiency(fact_medals: DataFrame, fact_athlete_counts: DataFrame) ->
     Athlete counts are summed per name before the join, so medal rows are
     never multiplied; names that differ in case or spaces drop out.
     """
-    per_name = athletes_per_country_name(fact_athlete_counts)
-    joined = fact_medals.select("country", "total_medals").join(per_name, "country", "inner")
+    joined = join_to_aggregate(
+        fact_medals.select("country", "total_medals"), fact_athlete_counts, "country", "athlete_count", "total_athletes"
+    )
     out = joined.select(
         "country", "total_medals", "total_athletes",
         exact_ratio_rounded("total_medals", "total_athletes", 3).alias("medals_per_athlete"),
