@@ -90,6 +90,27 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int
     return True
 
 
+def replace_rows(spark: SparkSession, target: str, rows: DataFrame, version: int) -> bool:
+    """Replace the target's rows for the ids in ``rows`` as ``version``.
+
+    ``rows`` already holds each id's preferred row over everything seen
+    (as a streaming aggregation keeps it), so no merge is needed. Skipped
+    when the version is already committed.
+    """
+    versions = committed_versions(spark, target)
+    if version in versions:
+        return False
+    earlier = [v for v in versions if v < version]
+    previous = (
+        read_version(spark, target, earlier[-1], RAW_SCHEMAS["athletes"]) if earlier
+        else empty_raw_athletes(spark)
+    )
+    fresh = rows.select(*ATHLETE_COLUMNS)
+    kept = previous.join(fresh.select("athlete_id"), "athlete_id", "left_anti")
+    commit(spark, target, kept.unionByName(fresh), version)
+    return True
+
+
 def merge_batches(spark: SparkSession, target: str, batches: list[DataFrame]) -> int:
     """Merge batches one after another; returns the newest version."""
     version = latest_version(spark, target) or 0

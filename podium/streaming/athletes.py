@@ -1,12 +1,15 @@
 """Streaming ingest of athlete registrations.
 
-Raw registration files are read as a stream with the declared schema. Each
-micro-batch is merged into the stored athlete target by ``foreachBatch``,
-using the micro-batch id as the target version: the stream's checkpoint
-records which batches are done, and a batch replayed after a restart finds
-its version already committed and is skipped, so rows are neither lost nor
-counted twice. The counts per (code, country, discipline) move with the
-target in the same micro-batch.
+Raw registration files are read as a stream with the declared schema. A
+streaming aggregation keeps, per athlete id, the raw row cleaning prefers
+among all rows seen so far (a ``min`` over the preference order, held in
+the state store inside the stream's checkpoint). In update mode every
+micro-batch emits the ids it touched with their current preferred row, and
+``foreachBatch`` replaces those rows in the stored target, using the
+micro-batch id as the target version. A batch replayed after a restart
+finds its version already committed and is skipped, so rows are neither
+lost nor counted twice. The counts per (code, country, discipline) move
+with the target in the same micro-batch.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans import incremental
+from podium.plans.cleaning import preferred_athletes
+from podium.session import checkpoint_dir
 from podium.sources.schemas import RAW_SCHEMAS
 
 
@@ -45,15 +50,21 @@ def run_athlete_ingest(
     only; a run stopped part-way resumes from its checkpoint.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    checkpoint_dir(spark)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
-        incremental.merge_batch(spark, target, batch, version)
+        # Both steps read the batch: write it once to the shared checkpoint
+        # folder rather than recompute the stateful step.
+        changed = changed.checkpoint(eager=True)
+        incremental.replace_rows(spark, target, changed, version)
         if counts is not None:
-            incremental.update_counts(spark, target, counts, batch, version)
+            incremental.update_counts(spark, target, counts, changed, version)
 
     query = (
-        athlete_stream(spark, source_dir, files_per_batch)
-        .writeStream.foreachBatch(upsert)
+        preferred_athletes(athlete_stream(spark, source_dir, files_per_batch))
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
