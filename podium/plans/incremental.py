@@ -30,6 +30,11 @@ _COMMITS = T.StructType([T.StructField("version", T.LongType())])
 TRIPLE = ("country_code", "country", "discipline")
 
 
+def open_store(spark: SparkSession, store: str) -> None:
+    """Create a store's (empty) commit log if it is absent; harmless if present."""
+    spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{store}/_commits")
+
+
 def committed_versions(spark: SparkSession, store: str) -> list[int]:
     """Versions recorded in a store's commit log (one small row each)."""
     try:
@@ -113,6 +118,7 @@ def replace_rows(spark: SparkSession, target: str, rows: DataFrame, version: int
 
 def merge_batches(spark: SparkSession, target: str, batches: list[DataFrame]) -> int:
     """Merge batches one after another; returns the newest version."""
+    open_store(spark, target)
     version = latest_version(spark, target) or 0
     for batch in batches:
         version += 1
@@ -147,11 +153,14 @@ def update_counts(spark: SparkSession, target: str, counts: str, batch: DataFram
     (if counted) is taken out and their new one put in. Triples that reach
     zero are dropped. Skipped when the counts version is already committed.
     """
-    if version in committed_versions(spark, counts):
+    count_versions = committed_versions(spark, counts)
+    if version in count_versions:
         return False
     schema = RAW_SCHEMAS["athletes"]
     batch_ids = batch.select("athlete_id").distinct()
-    before = current_raw_target(spark, target, below=version).join(batch_ids, "athlete_id", "left_semi")
+    earlier = [v for v in committed_versions(spark, target) if v < version]
+    previous_target = read_version(spark, target, earlier[-1], schema) if earlier else empty_raw_athletes(spark)
+    before = previous_target.join(batch_ids, "athlete_id", "left_semi")
     after = read_version(spark, target, version, schema).join(batch_ids, "athlete_id", "left_semi")
     # A row equal in every column did not move; NULL fields compare unequal
     # here, which only adds a -1 and +1 that cancel.
@@ -159,9 +168,9 @@ def update_counts(spark: SparkSession, target: str, counts: str, batch: DataFram
     ids = changed.select("athlete_id")
     old_rows = before.join(ids, "athlete_id", "left_semi")
     deltas = _triples(old_rows, -1).unionByName(_triples(changed, 1))
-    counts_version = latest_version(spark, counts, below=version)
+    earlier_counts = [v for v in count_versions if v < version]
     previous = (
-        read_version(spark, counts, counts_version, _COUNTS) if counts_version is not None
+        read_version(spark, counts, earlier_counts[-1], _COUNTS) if earlier_counts
         else spark.createDataFrame([], _COUNTS)
     )
     merged = (

@@ -51,6 +51,9 @@ def run_athlete_ingest(
     """
 
     checkpoint_dir(spark)
+    for store in (target, counts):
+        if store is not None:
+            incremental.open_store(spark, store)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         version = _version(batch_id)
