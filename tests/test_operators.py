@@ -181,3 +181,31 @@ def test_rank_stays_global_under_a_country_filter(spark, data_root):
     some = list(everyone)[-3:]
     chosen = {r.country: r.country_medal_rank for r in measures.country_medal_rank(model, some).collect()}
     assert chosen == {c: everyone[c] for c in some}
+
+
+def test_dedupe_matches_brute_force_on_random_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from podium.operators.dedupe import dedupe_by_key
+
+    words = st.sampled_from(["a", "B", "b", " a", "é", ""]) | st.none()
+    years = st.sampled_from([1990.0, 1991.0]) | st.none()
+    row = st.tuples(st.integers(1, 4), years, words, words)
+
+    def first_by_preference(rows):
+        def order(r):
+            return tuple((v is None, v if v is not None else 0 if i == 0 else "") for i, v in enumerate(r[1:]))
+        kept = {}
+        for r in sorted(rows, key=order):
+            kept.setdefault(r[0], r)
+        return sorted(kept.values(), key=lambda r: r[0])
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=12))
+    def check(rows):
+        df = spark.createDataFrame(rows, "id int, year double, country string, name string").repartition(3)
+        got = sorted(map(tuple, dedupe_by_key(df, ["id"], ["year", "country", "name"]).collect()), key=lambda r: r[0])
+        assert got == first_by_preference(rows)
+
+    check()
