@@ -21,8 +21,9 @@ from podium.functions.text import (
     trim_text,
 )
 from podium.operators.aggregate import drop_null_rows
-from podium.operators.dedupe import dedupe_by_key, number_within_key
+from podium.operators.dedupe import dedupe_by_key, preference_struct
 from podium.operators.ranking import rank_lexicographic
+from podium.session import checkpoint_dir
 
 ATHLETE_KEY = "athlete_id"
 # Which copy of a repeated athlete id survives: first by these, ascending,
@@ -112,13 +113,24 @@ def rejected_athlete_rows(raw: DataFrame) -> DataFrame:
     Per id the preferred row is kept; each other row with that id is a
     'duplicate_id' (an exact copy counts as often as it was repeated), and a
     kept row without birth year is a 'missing_birth_year'.
+
+    Raw rows get a tag once (checkpointed, so it never changes); the kept
+    tag per id is the preference ``min`` with the tag as last tiebreak, an
+    aggregate that combines map-side. Rows are then labelled through a join
+    on the id, which adaptive execution splits when one id has very many
+    copies, so no id's rows are ever gathered in one task.
     """
-    numbered = number_within_key(raw.select(*ATHLETE_COLUMNS), [ATHLETE_KEY], ATHLETE_PREFERENCE, "_copy")
+    checkpoint_dir(raw.sparkSession)
+    tagged = raw.select(*ATHLETE_COLUMNS).withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    kept = tagged.groupBy(ATHLETE_KEY).agg(
+        F.min(preference_struct([*ATHLETE_PREFERENCE, "_tag"])).getField("v__tag").alias("_kept_tag")
+    )
+    labelled = tagged.join(kept, ATHLETE_KEY)
     reason = (
-        F.when(F.col("_copy") > 1, F.lit("duplicate_id"))
+        F.when(F.col("_tag") != F.col("_kept_tag"), F.lit("duplicate_id"))
         .when(F.col("birth_year").isNull(), F.lit("missing_birth_year"))
     )
-    return numbered.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_copy")
+    return labelled.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*ATHLETE_COLUMNS, "reason")
 
 
 def _rule_rows(table: str, one_row: DataFrame, rules: list) -> DataFrame:

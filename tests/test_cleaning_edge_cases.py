@@ -142,3 +142,15 @@ def test_discipline_selection_leaves_medals(spark):
     assert whole.female_participation == 2 / 9
     country = dashboard.country_sliced_kpis(games.model, ["AAA", "ZZZ"]).first()
     assert (country.total_medals, country.total_athletes, country.female_participation) == (6, 2, 2 / 9)
+
+
+def test_rejected_rows_with_one_hot_id(spark):
+    hot = [(9, "x", "Male", "AAA", "Alpha", "Judo", 1990.0)] * 40 + [(9, "x", "Male", "AAA", "Alpha", "Judo", None)] * 5
+    rest = [(1, "y", "Male", "AAA", "Alpha", "Judo", None), (2, "z", "Male", "AAA", "Alpha", "Judo", 1999.0)]
+    raw = athletes(spark, hot + rest).repartition(4)
+    rejected = cleaning.rejected_athlete_rows(raw).collect()
+    reasons = sorted((r.athlete_id, r.reason, r.birth_year) for r in rejected)
+    assert reasons.count((9, "duplicate_id", 1990.0)) == 39
+    assert reasons.count((9, "duplicate_id", None)) == 5
+    assert (1, "missing_birth_year", None) in reasons
+    assert len(rejected) + cleaning.clean_athletes(raw).count() == len(hot + rest)
