@@ -149,7 +149,7 @@ def test_rejected_rows_with_one_hot_id(spark):
     rest = [(1, "y", "Male", "AAA", "Alpha", "Judo", None), (2, "z", "Male", "AAA", "Alpha", "Judo", 1999.0)]
     raw = athletes(spark, hot + rest).repartition(4)
     rejected = cleaning.rejected_athlete_rows(raw).collect()
-    reasons = sorted((r.athlete_id, r.reason, r.birth_year) for r in rejected)
+    reasons = [(r.athlete_id, r.reason, r.birth_year) for r in rejected]
     assert reasons.count((9, "duplicate_id", 1990.0)) == 39
     assert reasons.count((9, "duplicate_id", None)) == 5
     assert (1, "missing_birth_year", None) in reasons
