@@ -34,7 +34,8 @@ def number_rows(
     With ``bounded`` the numbering is one lazy window over the whole table.
     Otherwise the sorted rows are checkpointed to the shared checkpoint
     folder, so range boundaries and row positions stay fixed even if a task
-    reruns.
+    reruns. Range partitions cannot split one sort key, so end ``order``
+    with a column that is unique (or nearly so) when keys repeat heavily.
     """
     keys = _order(order)
     if bounded:

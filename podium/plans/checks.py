@@ -74,11 +74,11 @@ def _key_report(name: str, dim_keys: DataFrame, many_counts: DataFrame) -> DataF
     """
     duplicates = dim_keys.groupBy("k").count().agg(F.count_if(F.col("count") > 1).alias("duplicate_keys"))
     present = dim_keys.where(F.col("k").isNotNull()).select("k").distinct()
-    orphans = many_counts.join(present, "k", "left_anti").agg(F.sum("n").alias("orphan_rows"))
-    return duplicates.crossJoin(orphans).select(
+    orphans = many_counts.join(present, "k", "left_anti").agg(F.sum("n").alias("orphan_rows")).scalar()
+    return duplicates.select(
         F.lit(name).alias("relationship"),
         F.col("duplicate_keys").cast("bigint"),
-        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce(orphans, F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
 
 

@@ -28,10 +28,10 @@ DEFAULT_COUNTRY_SELECTION = ("ARV", "YOA", "QZX")
 
 def kpi_cards(model: GamesModel) -> DataFrame:
     """One row: total medals, total gold and total athletes."""
-    medals = model.fact_medals.agg(
+    athletes = measures.total_athletes(model).scalar()
+    return model.fact_medals.agg(
         F.sum("total_medals").alias("total_medals"), F.sum("gold").alias("total_gold")
-    )
-    return medals.crossJoin(measures.total_athletes(model)).select("total_medals", "total_gold", "total_athletes")
+    ).select("total_medals", "total_gold", athletes.alias("total_athletes"))
 
 
 def medals_by_country(model: GamesModel) -> DataFrame:
@@ -88,17 +88,17 @@ def country_card(model: GamesModel, code: str = DEFAULT_COUNTRY) -> DataFrame:
     athletes through the code.
     """
     name = model.country_lookup.where(F.col("country_code") == F.lit(code)).agg(F.max("country").alias("country"))
+    # At most one lookup row has the code, so this side has at most one row.
     medal_names = name.where(F.col("country") != UNKNOWN_COUNTRY)
     medals = model.fact_medals.join(F.broadcast(medal_names), "country", "left_semi").agg(
         F.sum("total_medals").alias("total_medals")
-    )
+    ).scalar()
     athletes = model.fact_athlete_counts.where(F.col("country_code") == F.lit(code)).agg(
         F.sum("athlete_count").alias("total_athletes")
-    )
-    return name.crossJoin(medals).crossJoin(athletes).select(
-        F.lit(code).alias("country_code"), "country", "total_medals", "total_athletes",
-        divide_or_default("total_medals", "total_athletes").alias("medals_per_athlete"),
-    )
+    ).scalar()
+    return name.select(
+        F.lit(code).alias("country_code"), "country", medals.alias("total_medals"), athletes.alias("total_athletes"),
+    ).withColumn("medals_per_athlete", divide_or_default("total_medals", "total_athletes"))
 
 
 def country_disciplines(model: GamesModel, code: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -118,13 +118,14 @@ def country_roster(model: GamesModel, code: str = DEFAULT_COUNTRY) -> DataFrame:
 
 def sliced_kpis(model: GamesModel) -> DataFrame:
     """Headline numbers of a (possibly sliced) model, one row."""
+    athletes = measures.total_athletes(model).scalar()
+    female = measures.female_participation(model).select("female_participation").scalar()
+    age = model.dim_athlete.agg(F.avg("age_at_games").alias("avg_age")).scalar()
     medals = model.fact_medals.agg(F.sum("total_medals").alias("total_medals"), F.sum("gold").alias("total_gold"))
-    athletes = measures.total_athletes(model)
-    female = measures.female_participation(model).select("female_participation")
-    age = model.dim_athlete.agg(F.avg("age_at_games").alias("avg_age"))
-    return medals.crossJoin(athletes).crossJoin(female).crossJoin(age).withColumn(
-        "medals_per_athlete", divide_or_default("total_medals", "total_athletes")
-    )
+    return medals.select(
+        "total_medals", "total_gold", athletes.alias("total_athletes"),
+        female.alias("female_participation"), age.alias("avg_age"),
+    ).withColumn("medals_per_athlete", divide_or_default("total_medals", "total_athletes"))
 
 
 def discipline_sliced_kpis(model: GamesModel, disciplines: Sequence[str] = DEFAULT_DISCIPLINES) -> DataFrame:

@@ -62,15 +62,13 @@ def female_participation(model: GamesModel, by: Sequence[str] = ()) -> DataFrame
 def medals_per_athlete(model: GamesModel) -> DataFrame:
     """All recomputed medals over all cleaned athletes, one row.
 
-    The two facts have different grains, so each is summed on its own and
-    the two one-row totals are combined.
+    The two facts have different grains, so each is summed on its own; the
+    athlete total enters the medal row as a scalar subquery.
     """
-    medals = total_medals(model)
-    athletes = total_athletes(model)
-    return medals.crossJoin(athletes).select(
-        "total_medals", "total_athletes",
-        divide_or_default("total_medals", "total_athletes").alias("medals_per_athlete"),
-    )
+    athletes = total_athletes(model).scalar()
+    return total_medals(model).select(
+        "total_medals", athletes.alias("total_athletes"),
+    ).withColumn("medals_per_athlete", divide_or_default("total_medals", "total_athletes"))
 
 
 def country_medal_rank(model: GamesModel, countries: Sequence[str] | None = None) -> DataFrame:
