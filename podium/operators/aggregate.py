@@ -44,15 +44,19 @@ def avg_by(df: DataFrame, keys: Sequence[str], column: str, alias: str | None =
     return _grouped(df, keys, F.avg(F.col(column).cast("double")).alias(alias or column))
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns (matched by name), keeping repeats."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def row_counts(tables: Mapping[str, DataFrame], stage: str) -> DataFrame:
     """``stage, table_name, row_count`` for several tables, as one query."""
-    parts = [
+    return union_all([
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "row_count"
         )
         for name, df in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])

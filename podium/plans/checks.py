@@ -11,20 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators import quality
+from podium.operators.aggregate import union_all
 from podium.plans.model import GamesModel
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def check_totals(entries_gender: DataFrame, medals: DataFrame) -> DataFrame:
     """Stated totals against the sum of their parts in the raw entries and medals."""
-    return _union([
+    return union_all([
         quality.check_totals(entries_gender, ["female", "male"], "total", "entries_gender"),
         quality.check_totals(medals, ["gold", "silver", "bronze"], "total", "medals"),
     ])
@@ -43,7 +37,7 @@ def constraint_rules(table: str) -> list[tuple[str, str, int | None]]:
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of every declared rule in the six curated tables (18 rows)."""
-    return _union([quality.check_constraints(tables[t], t, constraint_rules(t)) for t in CURATED_COLUMNS])
+    return union_all([quality.check_constraints(tables[t], t, constraint_rules(t)) for t in CURATED_COLUMNS])
 
 
 def curated_tables(model: GamesModel) -> dict[str, DataFrame]:
@@ -62,7 +56,7 @@ def profile_raw_tables(raw: dict[str, DataFrame]) -> DataFrame:
 
     Tables are checked against their declared columns and types first.
     """
-    return _union([quality.profile_columns(raw[t].select(*RAW_SCHEMAS[t].fieldNames()), t) for t in RAW_SCHEMAS])
+    return union_all([quality.profile_columns(raw[t].select(*RAW_SCHEMAS[t].fieldNames()), t) for t in RAW_SCHEMAS])
 
 
 def _key_report(name: str, dim_keys: DataFrame, many_counts: DataFrame) -> DataFrame:
@@ -90,7 +84,7 @@ def check_relationships(model: GamesModel) -> DataFrame:
     medals = model.fact_medals.groupBy(F.col("country").alias("k")).agg(F.count(F.lit(1)).alias("n"))
     counts = model.fact_athlete_counts.groupBy(F.col("country_code").alias("k")).agg(F.count(F.lit(1)).alias("n"))
     athletes = model.dim_athlete.groupBy(F.col("country_code").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    return _union([
+    return union_all([
         _key_report("fact_medals.country", by_name, medals),
         _key_report("fact_athlete_counts.country_code", by_code, counts),
         _key_report("dim_athlete.country_code", by_code, athletes),

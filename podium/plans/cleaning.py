@@ -20,7 +20,7 @@ from podium.functions.text import (
     trim_or_default,
     trim_text,
 )
-from podium.operators.aggregate import drop_null_rows
+from podium.operators.aggregate import drop_null_rows, union_all
 from podium.operators.dedupe import dedupe_by_key, preference_struct
 from podium.operators.ranking import rank_lexicographic
 from podium.session import checkpoint_dir
@@ -174,7 +174,4 @@ def cleaning_audit(raw: dict[str, DataFrame]) -> DataFrame:
     for table in ("teams", "entries_gender", "medals"):
         n = raw[table].agg(F.count(F.lit(1)).alias("n"))
         parts.append(_rule_rows(table, n, [("raw_rows", F.col("n")), ("clean_rows", F.col("n"))]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import GAMES_YEAR
-from podium.operators.aggregate import row_counts
+from podium.operators.aggregate import row_counts, union_all
 from podium.plans import checks, dashboard
 from podium.plans import model as star
 from podium.plans.model import CURATED_PARTITIONING, GamesModel, RawGames, model_from_curated, read_curated
@@ -20,12 +20,6 @@ from podium.sources.csv import export_csv, read_csv
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
 
 def curated_from_athletes(athletes: DataFrame, raw: RawGames) -> dict[str, DataFrame]:
     """The six curated tables from cleaned athletes and the raw small tables."""
@@ -80,7 +74,7 @@ def curate_games_model(
     if export:
         for table, df in stored.items():
             export_csv(df, f"{out}/csv/{table}")
-    return _union([
+    return union_all([
         row_counts({t: raw.table(t) for t in RAW_SCHEMAS}, "raw"),
         row_counts({"athletes": athletes, "coaches": raw.coaches, "teams": raw.teams}, "cleaned"),
         row_counts(stored, "curated"),
@@ -113,7 +107,7 @@ def csv_export_roundtrip(tables: dict[str, DataFrame], out_dir: str) -> DataFram
             F.lit(table).alias("table_name"), F.lit(n).cast("bigint").alias("rows_written"),
             F.col("n").alias("rows_read"),
         ))
-    return _union(reads)
+    return union_all(reads)
 
 
 # Warehouse -----------------------------------------------------------------
@@ -182,7 +176,7 @@ def load_warehouse_tables(
             F.lit(table).alias("table_name"), F.lit(status).alias("status"),
             F.when(F.lit(status) == "loaded", F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
         ))
-    return _union(results)
+    return union_all(results)
 
 
 # Dashboard publishing -------------------------------------------------------
@@ -234,7 +228,7 @@ def ingest_raw_csv(spark: SparkSession, drop_dir: str, out_dir: str, fmt: str =
     for table, schema in RAW_SCHEMAS.items():
         typed = read_csv(spark, f"{drop_dir.rstrip('/')}/{table}", schema, strict=True, keep_spaces=True)
         write_table(typed, f"{out}/{table}", fmt)
-    return _union([
+    return union_all([
         read_table(spark, f"{out}/{t}", fmt, schema=RAW_SCHEMAS[t]).agg(F.count(F.lit(1)).alias("rows_read"))
         .select(F.lit(t).alias("table_name"), "rows_read")
         for t in RAW_SCHEMAS
