@@ -8,6 +8,10 @@ curated tables are built from that stored copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,19 @@ from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
 
 
+def run_together(writes: list[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all.
+
+    Each write is its own job; submitting them together lets the scheduler
+    fill the cluster with the small ones instead of running them one by one.
+    The first failure is raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    for f in futures:
+        f.result()
+
+
 def curated_from_athletes(athletes: DataFrame, raw: RawGames) -> dict[str, DataFrame]:
     """The six curated tables from cleaned athletes and the raw small tables."""
     return {
@@ -68,12 +85,13 @@ def curate_games_model(
     raw = RawGames.read(spark, raw_dir, year)
     write_table(raw.athletes, f"{out}/clean_athletes", fmt)
     athletes = read_table(spark, f"{out}/clean_athletes", fmt, schema=raw.athletes.schema)
-    for table, df in curated_from_athletes(athletes, raw).items():
-        write_curated(df, table, f"{out}/{table}", fmt)
+    run_together([
+        partial(write_curated, df, table, f"{out}/{table}", fmt)
+        for table, df in curated_from_athletes(athletes, raw).items()
+    ])
     stored = {t: read_curated(spark, f"{out}/{t}", t, fmt) for t in CURATED_COLUMNS}
     if export:
-        for table, df in stored.items():
-            export_csv(df, f"{out}/csv/{table}")
+        run_together([partial(export_csv, df, f"{out}/csv/{table}") for table, df in stored.items()])
     return union_all([
         row_counts({t: raw.table(t) for t in RAW_SCHEMAS}, "raw"),
         row_counts({"athletes": athletes, "coaches": raw.coaches, "teams": raw.teams}, "cleaned"),
@@ -192,8 +210,7 @@ def publish_dashboard_datasets(
     out = out_dir.rstrip("/")
     spark = model.fact_medals.sparkSession
     datasets = dashboard.dashboard_datasets(model, country)
-    for name, df in datasets.items():
-        write_table(df, f"{out}/{name}", fmt)
+    run_together([partial(write_table, df, f"{out}/{name}", fmt) for name, df in datasets.items()])
     written = {name: read_table(spark, f"{out}/{name}", fmt, schema=df.schema) for name, df in datasets.items()}
     return row_counts(written, "published").select(F.col("table_name").alias("dataset_name"), "row_count")
 
