@@ -185,10 +185,17 @@ def load_warehouse_tables(
     """
     create_tables(spark, database, location)
     root = curated_dir.rstrip("/")
+
+    def load(table: str) -> tuple[str, int]:
+        source = read_curated(spark, f"{root}/{table}", table, fmt)
+        return load_csv_into(spark, database, table, f"{root}/csv/{table}", overwrite=True, source=source)
+
+    # The six loads are independent, so their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(CURATED_COLUMNS)) as pool:
+        statuses = dict(zip(CURATED_COLUMNS, pool.map(load, CURATED_COLUMNS)))
     results = []
     for table in CURATED_COLUMNS:
-        source = read_curated(spark, f"{root}/{table}", table, fmt)
-        status, _ = load_csv_into(spark, database, table, f"{root}/csv/{table}", overwrite=True, source=source)
+        status, _ = statuses[table]
         loaded = spark.table(f"`{database}`.`{table}`").agg(F.count(F.lit(1)).alias("n"))
         results.append(loaded.select(
             F.lit(table).alias("table_name"), F.lit(status).alias("status"),
