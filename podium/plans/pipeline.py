@@ -113,11 +113,12 @@ def csv_export_roundtrip(tables: dict[str, DataFrame], out_dir: str) -> DataFram
     """
     spark = next(iter(tables.values())).sparkSession
     out = out_dir.rstrip("/")
-    written: list[tuple[str, int]] = []
-    for table, df in tables.items():
-        seen = Observation(f"export_{table}")
-        export_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/{table}")
-        written.append((table, int(seen.get["rows"])))
+    seen = {table: Observation(f"export_{table}") for table in tables}
+    run_together([
+        partial(export_csv, df.observe(seen[table], F.count(F.lit(1)).alias("rows")), f"{out}/{table}")
+        for table, df in tables.items()
+    ])
+    written = [(table, int(seen[table].get["rows"])) for table in tables]
     reads = []
     for table, n in written:
         back = read_csv(spark, f"{out}/{table}", curated_schema(table), strict=True)
