@@ -209,3 +209,19 @@ def test_dedupe_matches_brute_force_on_random_rows(spark):
         assert got == first_by_preference(rows)
 
     check()
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
+    from podium.plans import jobs
+
+    folder = f"{data_root}/odd"
+    names = ("clean_athletes", "country_lookup", "fact_athlete_counts", "medal_table", "rejected_athlete_rows")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append({n: sorted(map(str, getattr(jobs, n)(spark, folder).collect())) for n in names})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
