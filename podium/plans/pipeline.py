@@ -163,11 +163,12 @@ def load_csv_into(
         return "refused", 0
     data = read_csv(spark, folder, curated_schema(table), strict=True)
     rules = checks.constraint_rules(table)
-    violations = checks.quality.check_constraints(data, table, rules).agg(F.sum("violations")).first()[0]
+    reports = [checks.quality.check_constraints(data, table, rules)]
     if source is not None:
         # The CSV writer drops a row whose every value is NULL, so rules are
         # also checked on the table the export was made from.
-        violations += checks.quality.check_constraints(source, table, rules).agg(F.sum("violations")).first()[0]
+        reports.append(checks.quality.check_constraints(source, table, rules))
+    violations = union_all(reports).agg(F.sum("violations")).first()[0]
     if violations:
         return "refused", 0
     seen = Observation(f"load_{table}")
