@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``spark.checkpoint.dir`` or from the context's
     checkpoint directory; it must be storage that every executor can reach.
+    Only a session that runs in one process gets a scratch folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -62,6 +64,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             configured = current
+    if not configured and spark.sparkContext.master.startswith("local["):
+        configured = tempfile.mkdtemp(prefix="podium-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
