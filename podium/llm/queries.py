@@ -3,17 +3,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import mixing, near_copies, packing, toxicity
+from podium.llm import mixing, near_copies, packing, token_counts, token_store, toxicity, vector_search
 from podium.llm.text import word_count
+from podium.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def held_out(id_col: str = "doc_id"):
     """A fifth of all documents, chosen by a checksum of the id, on which
     classifiers are judged and never trained."""
@@ -42,3 +49,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences that all documents fill, measured in words."""
     docs = _table(spark, folder, "documents")
     return packing.pack_documents(docs.select("doc_id", word_count(F.col("text")).alias("n_words")), "n_words")
+
+
+def token_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, and which exceed a context of 2048."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), _vocabulary())
+
+
+def token_store_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token store, read it back and digest its ids."""
+    path = run_folder(spark, "tokens")
+    token_store.write_token_store(_table(spark, folder, "documents"), path, _vocabulary())
+    return token_store.read_token_store(spark, path).drop("token_ids")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return vector_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
