@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import mixing, near_copies, packing, token_counts, token_store, toxicity, vector_search
+from podium.llm import (
+    mixing, near_copies, near_vectors, packing, token_counts, token_store, toxicity, url_filter, vector_search, warc,
+)
 from podium.llm.text import word_count
 from podium.session import run_folder
 
@@ -66,3 +68,20 @@ def token_store_digest(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     return vector_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return near_vectors.near_vector_groups(_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, normalise these and read them back."""
+    out = run_folder(spark, "warc")
+    archives = warc.write_archives(_table(spark, folder, "pages"), f"{out}/streams")
+    return warc.read_archives(warc.normalise_archives(archives, f"{out}/records"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules, and a classifier where none fits, let through."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"))
