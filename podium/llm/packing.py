@@ -69,7 +69,7 @@ def pack_documents(
         .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.ceil(F.col("size") / longest) - 1)))) \
         .withColumn("start", F.col("piece") * longest).withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(longest))) \
         .drop("size")
-    lanes = 1 + pieces.count() // lane_pieces
+    lanes = 1 + docs.count() // lane_pieces
 
     def pack(lane: pd.DataFrame) -> pd.DataFrame:
         lane = lane.sort_values(["length", "id", "piece"], ascending=[False, True, True], kind="stable")
