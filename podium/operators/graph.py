@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 from podium.session import checkpoint_dir
 
 
+def _join_known(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Left join to one row per key. The keys' side is stored first, so that
+    adaptive execution can split a common key, and rows without a key stay out
+    of the join, where they would all meet in one task."""
+    joined = rows.where(F.col(key).isNotNull()).join(per_key.checkpoint(), key, "left")
+    return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def components_by_shared_keys(
     nodes: DataFrame, node: str, keys: Sequence[tuple[str, Column]], max_iterations: int = 100
 ) -> DataFrame:
@@ -39,7 +47,7 @@ def components_by_shared_keys(
     flagged = keyed
     for k in key_names:
         sizes = keyed.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias(f"_size_{k}"))
-        flagged = flagged.join(sizes, k, "left")
+        flagged = _join_known(flagged, sizes, k)
         shared = shared | (F.coalesce(F.col(f"_size_{k}"), F.lit(0)) > 1)
     flagged = flagged.withColumn("_shared", shared).drop(*[f"_size_{k}" for k in key_names]).checkpoint(eager=True)
     alone = flagged.where(~F.col("_shared")).select(F.col("_node").alias(node), F.col("_node").alias("component"))
@@ -50,7 +58,7 @@ def components_by_shared_keys(
         step = current.withColumn("_previous", F.col("_label"))
         for k in key_names:
             group_min = current.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_label").alias(f"_min_{k}"))
-            step = step.join(group_min, k, "left")
+            step = _join_known(step, group_min, k)
         step = step.withColumn("_label", F.least("_label", *[F.col(f"_min_{k}") for k in key_names]))
         step = step.drop(*[f"_min_{k}" for k in key_names])
         jump = step.select(F.col("_node").alias("_via"), F.col("_label").alias("_via_label"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.functions.arithmetic import row_total
+from podium.operators.aggregate import union_all
 
 
 def check_totals(df: DataFrame, parts: Sequence[str], stated: str, table_name: str) -> DataFrame:
@@ -62,34 +63,21 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Profile every column: rows, NULLs, exact distinct values, padded text.
 
     ``padded`` counts non-NULL strings that change when outer U+0020 spaces
-    are removed, and is NULL for other types. All columns are profiled in one
-    aggregation; Spark expands the distinct counts into a single shuffle.
+    are removed, and is NULL for other types. Each column is first counted by
+    value, which combines map-side; the figures follow from those counts, so no
+    row is copied for each distinct count.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.isNotNull() & (F.trim(c) != c)).alias(f"p{i}"))
-        else:
-            aggs.append(F.lit(None).cast("bigint").alias(f"p{i}"))
-    one_row = df.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(
-            F.lit(i).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.col(f"n{i}").alias("nulls"),
-            F.col(f"d{i}").alias("distinct_values"),
-            F.col(f"p{i}").alias("padded"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ])).alias("v")
-    return one_row.select(F.col("_rows").alias("rows"), stacked).select(
-        F.lit(table_name).alias("table_name"),
-        "v.column_name",
-        "rows",
-        "v.nulls",
-        "v.distinct_values",
-        "v.padded",
-    )
+    n = F.col("_n")
+    profiles = []
+    for field in df.schema.fields:
+        values = df.groupBy(F.col(field.name).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        value = F.col("_value")
+        text = isinstance(field.dataType, T.StringType)
+        padded = F.sum(F.when(F.trim(value) != value, n).otherwise(0)) if text else F.lit(None)
+        zero = F.lit(0)
+        profiles.append(values.agg(
+            F.coalesce(F.sum(n), zero).alias("rows"), F.coalesce(F.sum(F.when(value.isNull(), n)), zero).alias("nulls"),
+            F.count(value).alias("distinct_values"),
+            (F.coalesce(padded, zero) if text else padded).cast("bigint").alias("padded"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "rows", "nulls", "distinct_values", "padded"))
+    return union_all(profiles)

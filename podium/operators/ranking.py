@@ -56,7 +56,7 @@ def number_rows(
     # One row per partition: the number of partitions bounds this table.
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(name, (F.col("_offset") + pos + 1).cast("int")).drop("_mid", "_part", "_offset")
+    return numbered.withColumn(name, (F.col("_offset") + pos + 1).cast("long")).drop("_mid", "_part", "_offset")
 
 
 def rank_with_ties(

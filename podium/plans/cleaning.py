@@ -116,16 +116,16 @@ def rejected_athlete_rows(raw: DataFrame) -> DataFrame:
 
     Raw rows get a tag once (checkpointed, so it never changes); the kept
     tag per id is the preference ``min`` with the tag as last tiebreak, an
-    aggregate that combines map-side. Rows are then labelled through a join
-    on the id, which adaptive execution splits when one id has very many
-    copies, so no id's rows are ever gathered in one task.
+    aggregate that combines map-side and is checkpointed too. Rows are then
+    labelled through a join of the two on the id: both sides come straight from
+    a shuffle, so adaptive execution splits an id with very many copies.
     """
     checkpoint_dir(raw.sparkSession)
     tagged = raw.select(*ATHLETE_COLUMNS).withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
     kept = tagged.groupBy(ATHLETE_KEY).agg(
         F.min(preference_struct([*ATHLETE_PREFERENCE, "_tag"])).getField("v__tag").alias("_kept_tag")
     )
-    labelled = tagged.join(kept, ATHLETE_KEY)
+    labelled = tagged.join(kept.checkpoint(), ATHLETE_KEY)
     reason = (
         F.when(F.col("_tag") != F.col("_kept_tag"), F.lit("duplicate_id"))
         .when(F.col("birth_year").isNull(), F.lit("missing_birth_year"))

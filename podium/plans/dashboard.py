@@ -66,7 +66,8 @@ def gender_split(model: GamesModel) -> DataFrame:
     rows = sums.withColumn("_both", both).unpivot("_both", ["Male", "Female"], "gender", "participants")
     return rows.select(
         "gender", F.col("participants").cast("bigint"),
-        F.when(F.col("_both") == 0, F.lit(0.0)).otherwise(F.col("participants") / F.col("_both")).alias("share"),
+        F.when(F.col("_both") == 0, F.lit(0.0))
+        .otherwise(F.coalesce("participants", F.lit(0)) / F.col("_both")).alias("share"),
     )
 
 

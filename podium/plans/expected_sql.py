@@ -282,7 +282,7 @@ FROM fact_medals m LEFT JOIN country_rank r ON m.country IS NOT DISTINCT FROM r.
 
 GENDER_SPLIT = _with("""
 SELECT gender, participants,
-       CASE WHEN both_sum = 0 THEN 0.0 ELSE CAST(participants AS DOUBLE) / both_sum END AS share
+       CASE WHEN both_sum = 0 THEN 0.0 ELSE CAST(coalesce(participants, 0) AS DOUBLE) / both_sum END AS share
 FROM (
     SELECT 'Male' AS gender, CAST(sum(male) AS BIGINT) AS participants FROM fact_gender_participation
     UNION ALL SELECT 'Female', CAST(sum(female) AS BIGINT) FROM fact_gender_participation

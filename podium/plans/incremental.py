@@ -1,191 +1,100 @@
 """Incremental upsert of raw athlete batches into a stored target.
 
-The target keeps, per athlete id, the raw row that cleaning would prefer
-among all rows seen so far; the athlete dimension is that target, cleaned.
-Preferring a row is a ``min`` over the preference order, which is
-associative, commutative and idempotent, so batches may arrive split any
-way and in any order, and a replayed batch changes nothing.
-
-Storage is copy-on-write: merging batch ``v`` writes a new immutable
-version folder ``<target>/v=<v>`` from the previous version and the batch,
-then appends ``v`` to the commit log ``<target>/_commits``. Readers use the
-newest committed version, so a merge stopped half-way is invisible and
-simply rerun. (With a table format that supports MERGE, the same
-``min``-merge runs as a MERGE statement instead.)
+A store is a folder of batches, ``source=<name>/batch=<number>``. Each batch
+holds, per athlete id, the raw row that cleaning prefers among its own; reading
+the store prefers again over all batches. Preferring a row is a ``min``, which is
+associative, commutative and idempotent, so batches may come split any way, in
+any order and more than once. Adding a batch never reads or rewrites another one,
+and running it again replaces only its own folder.
+
+``compact_store`` copies a store with one row per id, once a store has grown
+many copies of the same ids.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.plans.cleaning import ATHLETE_COLUMNS, finish_athletes, preferred_athletes
 from podium.plans.model import dim_athlete
 from podium.sources.schemas import RAW_SCHEMAS
+from podium.sources.tables import write_table
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType())])
 TRIPLE = ("country_code", "country", "discipline")
+_COUNTS = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in TRIPLE], T.StructField("athlete_count", T.LongType()),
+])
 
 
-def open_store(spark: SparkSession, store: str) -> None:
-    """Create a store's (empty) commit log if it is absent; harmless if present."""
-    spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{store}/_commits")
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Versions recorded in a store's commit log (one small row each)."""
+def read_batches(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+    """All rows of a store with their ``source`` and ``batch``; none if it is new."""
+    whole = T.StructType([*schema.fields, T.StructField("source", T.StringType()), T.StructField("batch", T.LongType())])
     try:
-        log = spark.read.schema(_COMMITS).parquet(f"{store}/_commits")
-    except AnalysisException:
-        return []
-    return sorted(r.version for r in log.distinct().collect())
-
-
-def latest_version(spark: SparkSession, store: str, below: int | None = None) -> int | None:
-    """Newest committed version of a store (optionally below a bound)."""
-    versions = [v for v in committed_versions(spark, store) if below is None or v < below]
-    return versions[-1] if versions else None
+        return spark.read.schema(whole).parquet(store)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], whole)
 
 
-def read_version(spark: SparkSession, store: str, version: int, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{store}/v={version}")
+def merge_batch(spark: SparkSession, target: str, batch: DataFrame, source: str, number: int) -> None:
+    """Add one raw batch; the same source and number replace what they wrote before."""
+    write_table(preferred_athletes(batch.select(*ATHLETE_COLUMNS)), f"{target}/source={source}/batch={number}")
 
 
-def commit(spark: SparkSession, store: str, df: DataFrame, version: int) -> None:
-    """Write ``df`` as version ``version``, then record it in the commit log.
-
-    The log entry is written only after the data folder is complete, so a
-    reader never sees a half-written version.
-    """
-    df.write.mode("overwrite").parquet(f"{store}/v={version}")
-    spark.createDataFrame([(version,)], _COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/_commits")
-
+def merge_batches(spark: SparkSession, target: str, batches: list[DataFrame], source: str | None = None) -> None:
+    """Add batches one after another. Without a ``source`` name they get one of
+    their own, so they never replace another run's batches."""
+    source = source or f"run-{uuid.uuid4().hex}"
+    for number, batch in enumerate(batches):
+        merge_batch(spark, target, batch, source, number)
 
-def empty_raw_athletes(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RAW_SCHEMAS["athletes"])
 
+def current_raw_target(spark: SparkSession, target: str) -> DataFrame:
+    """The preferred raw row per id over all batches."""
+    return preferred_athletes(read_batches(spark, target, RAW_SCHEMAS["athletes"]).select(*ATHLETE_COLUMNS))
 
-def current_raw_target(spark: SparkSession, target: str, below: int | None = None) -> DataFrame:
-    """Preferred raw rows per id as of the newest committed version."""
-    version = latest_version(spark, target, below)
-    if version is None:
-        return empty_raw_athletes(spark)
-    return read_version(spark, target, version, RAW_SCHEMAS["athletes"])
 
-
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, version: int) -> bool:
-    """Merge one raw batch into the target as ``version``.
-
-    A version that is already committed is skipped, so rerunning a batch
-    under the same version is harmless. Returns True when it wrote.
-    """
-    versions = committed_versions(spark, target)
-    if version in versions:
-        return False
-    earlier = [v for v in versions if v < version]
-    previous = (
-        read_version(spark, target, earlier[-1], RAW_SCHEMAS["athletes"]) if earlier
-        else empty_raw_athletes(spark)
-    )
-    merged = preferred_athletes(previous.unionByName(batch.select(*ATHLETE_COLUMNS)))
-    commit(spark, target, merged, version)
-    return True
-
-
-def replace_rows(spark: SparkSession, target: str, rows: DataFrame, version: int) -> bool:
-    """Replace the target's rows for the ids in ``rows`` as ``version``.
-
-    ``rows`` already holds each id's preferred row over everything seen
-    (as a streaming aggregation keeps it), so no merge is needed. Skipped
-    when the version is already committed.
-    """
-    versions = committed_versions(spark, target)
-    if version in versions:
-        return False
-    earlier = [v for v in versions if v < version]
-    previous = (
-        read_version(spark, target, earlier[-1], RAW_SCHEMAS["athletes"]) if earlier
-        else empty_raw_athletes(spark)
-    )
-    fresh = rows.select(*ATHLETE_COLUMNS)
-    kept = previous.join(fresh.select("athlete_id"), "athlete_id", "left_anti")
-    commit(spark, target, kept.unionByName(fresh), version)
-    return True
-
-
-def merge_batches(spark: SparkSession, target: str, batches: list[DataFrame]) -> int:
-    """Merge batches one after another; returns the newest version."""
-    open_store(spark, target)
-    version = latest_version(spark, target) or 0
-    for batch in batches:
-        version += 1
-        merge_batch(spark, target, batch, version)
-    return version
+def compact_store(spark: SparkSession, target: str, new_target: str) -> None:
+    """Copy a store into a new one that holds one row per id."""
+    merge_batch(spark, new_target, current_raw_target(spark, target), "compacted", 0)
 
 
 def target_dim_athlete(spark: SparkSession, target: str, year: int = GAMES_YEAR) -> DataFrame:
-    """The athlete dimension of the newest committed target."""
+    """The athlete dimension of everything merged so far."""
     return dim_athlete(finish_athletes(current_raw_target(spark, target), year))
 
 
-# Counts kept in step with the target -------------------------------------------
-
-_COUNTS = T.StructType([
-    T.StructField("country_code", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("discipline", T.StringType()),
-    T.StructField("athlete_count", T.IntegerType()),
-])
-
-
-def _triples(rows: DataFrame, sign: int) -> DataFrame:
-    """+1 or -1 per counted athlete at its cleaned (code, country, discipline)."""
-    return finish_athletes(rows).select(*TRIPLE, F.lit(sign).alias("delta"))
-
-
-def update_counts(spark: SparkSession, target: str, counts: str, batch: DataFrame, version: int) -> bool:
-    """Move counts from the target before ``version`` to the target at it.
+def update_counts(spark: SparkSession, target: str, counts: str, source: str, number: int) -> None:
+    """Publish how one merged batch changed the counts of cleaned athletes.
 
-    Only ids of that version's batch can change; their old preferred row
-    (if counted) is taken out and their new one put in. Triples that reach
-    zero are dropped. Skipped when the counts version is already committed.
+    Only ids of the batch can change: their preferred row over all other batches
+    is taken out of its count, and their row with this batch put in. The changes
+    are stored like a batch, so a rerun replaces them. The first batch of a new
+    counts store publishes the counts of the whole target instead.
     """
-    count_versions = committed_versions(spark, counts)
-    if version in count_versions:
-        return False
-    schema = RAW_SCHEMAS["athletes"]
-    batch_ids = batch.select("athlete_id").distinct()
-    earlier = [v for v in committed_versions(spark, target) if v < version]
-    previous_target = read_version(spark, target, earlier[-1], schema) if earlier else empty_raw_athletes(spark)
-    before = previous_target.join(batch_ids, "athlete_id", "left_semi")
-    after = read_version(spark, target, version, schema).join(batch_ids, "athlete_id", "left_semi")
-    # A row equal in every column did not move; NULL fields compare unequal
-    # here, which only adds a -1 and +1 that cancel.
-    changed = after.join(before, list(ATHLETE_COLUMNS), "left_anti")
-    ids = changed.select("athlete_id")
-    old_rows = before.join(ids, "athlete_id", "left_semi")
-    deltas = _triples(old_rows, -1).unionByName(_triples(changed, 1))
-    earlier_counts = [v for v in count_versions if v < version]
-    previous = (
-        read_version(spark, counts, earlier_counts[-1], _COUNTS) if earlier_counts
-        else spark.createDataFrame([], _COUNTS)
-    )
-    merged = (
-        previous.select(*TRIPLE, F.col("athlete_count").alias("delta"))
-        .unionByName(deltas)
-        .groupBy(*TRIPLE).agg(F.sum("delta").alias("athlete_count"))
-        .where(F.col("athlete_count") != 0)
-        .select(*TRIPLE, F.col("athlete_count").cast("int"))
-    )
-    commit(spark, counts, merged, version)
-    return True
+    own = (F.col("source") == source) & (F.col("batch") == number)
+    rows = read_batches(spark, target, RAW_SCHEMAS["athletes"])
+    if read_batches(spark, counts, _COUNTS).where(~own).isEmpty():
+        changes = finish_athletes(preferred_athletes(rows.select(*ATHLETE_COLUMNS))).select(*TRIPLE, F.lit(1).alias("n"))
+    else:
+        ids = rows.where(own).select("athlete_id")
+        touched = rows.join(ids, "athlete_id", "left_semi")
+        before = preferred_athletes(touched.where(~own).select(*ATHLETE_COLUMNS))
+        after = preferred_athletes(touched.select(*ATHLETE_COLUMNS))
+        changes = finish_athletes(before).select(*TRIPLE, F.lit(-1).alias("n")) \
+            .unionByName(finish_athletes(after).select(*TRIPLE, F.lit(1).alias("n")))
+    summed = changes.groupBy(*TRIPLE).agg(F.sum("n").alias("athlete_count")).where("athlete_count != 0")
+    write_table(summed, f"{counts}/source={source}/batch={number}")
 
 
 def current_counts(spark: SparkSession, counts: str) -> DataFrame:
-    version = latest_version(spark, counts)
-    if version is None:
-        return spark.createDataFrame([], _COUNTS)
-    return read_version(spark, counts, version, _COUNTS)
+    """Published athlete counts per country code, country and discipline."""
+    summed = read_batches(spark, counts, _COUNTS).groupBy(*TRIPLE).agg(F.sum("athlete_count").cast("int").alias("athlete_count"))
+    return summed.where("athlete_count != 0")

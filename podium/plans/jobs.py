@@ -226,7 +226,7 @@ def athlete_counts_with_country(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def athletes_with_country(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return measures.athletes_with_country(_games(spark, raw_dir).model)
+    return measures.athletes_with_country(_games(spark, raw_dir).stage_athletes().model)
 
 
 def athletes_by_country_code(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import GAMES_YEAR
@@ -203,11 +203,21 @@ class RawGames:
 CURATED_PARTITIONING = {"dim_athlete": ("country_code",)}
 
 
+def partition_text(value: Column) -> Column:
+    """Text as stored in a partition folder's name. An empty text would come
+    back as NULL, so it is stored as ``%``, and a text that starts with ``%``
+    gets another one before it."""
+    return F.when((value == "") | value.startswith("%"), F.concat(F.lit("%"), value)).otherwise(value)
+
+
 def read_curated(spark: SparkSession, path: str, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Read a stored curated table (``table`` names its kind) with its
     declared columns, in order."""
     schema = curated_schema(table)
-    return read_table(spark, path, fmt, schema=schema).select(*schema.fieldNames())
+    stored = read_table(spark, path, fmt, schema=schema).select(*schema.fieldNames())
+    for key in CURATED_PARTITIONING.get(table, ()):
+        stored = stored.withColumn(key, F.when(F.col(key).startswith("%"), F.substring(key, 2, 2**31 - 1)).otherwise(F.col(key)))
+    return stored
 
 
 def model_from_curated(spark: SparkSession, folder: str, fmt: str = DEFAULT_FORMAT) -> GamesModel:

@@ -19,8 +19,8 @@ from podium.functions.arithmetic import GAMES_YEAR
 from podium.operators.aggregate import row_counts, union_all
 from podium.plans import checks, dashboard
 from podium.plans import model as star
-from podium.plans.model import CURATED_PARTITIONING, GamesModel, RawGames, model_from_curated, read_curated
-from podium.sources.csv import export_csv, read_csv
+from podium.plans.model import CURATED_PARTITIONING, GamesModel, RawGames, model_from_curated, partition_text, read_curated
+from podium.sources.csv import export_csv, read_csv, wrong_headers
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
 
@@ -53,14 +53,13 @@ def curated_from_athletes(athletes: DataFrame, raw: RawGames) -> dict[str, DataF
 def write_curated(df: DataFrame, table: str, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Write a curated table in its layout, replacing earlier output.
 
-    Partitioned tables are range-partitioned on (partition key, first
-    column) before writing: a dominant key is split over several tasks by
-    its id range, while small keys share a task, so files stay few and even.
+    Partitioned tables are rebalanced on the partition key before writing: the
+    size of the data decides the number of tasks, a dominant key is split over
+    several and small keys share one, so files stay few and even.
     """
     keys = CURATED_PARTITIONING.get(table, ())
     if keys:
-        spark = df.sparkSession
-        df = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys, df.columns[0])
+        df = df.withColumns({k: partition_text(F.col(k)) for k in keys}).hint("rebalance", *keys)
     write_table(df, path, fmt, partition_by=keys)
 
 
@@ -99,10 +98,12 @@ def curate_games_model(
     ])
 
 
-def _count_all_columns(df: DataFrame) -> DataFrame:
-    # Counting a struct of every column makes the reader parse every field,
-    # so malformed rows fail the count instead of being skipped unparsed.
-    return df.agg(F.count(F.struct(*df.columns)).alias("n"))
+def _count_parsed(df: DataFrame, name: str) -> int:
+    """Rows of ``df``, counted while every field is parsed and thrown away, so a
+    malformed row fails the count."""
+    seen = Observation(f"parsed_{name}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return int(seen.get["rows"])
 
 
 def csv_export_roundtrip(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -118,15 +119,11 @@ def csv_export_roundtrip(tables: dict[str, DataFrame], out_dir: str) -> DataFram
         partial(export_csv, df.observe(seen[table], F.count(F.lit(1)).alias("rows")), f"{out}/{table}")
         for table, df in tables.items()
     ])
-    written = [(table, int(seen[table].get["rows"])) for table in tables]
-    reads = []
-    for table, n in written:
-        back = read_csv(spark, f"{out}/{table}", curated_schema(table), strict=True)
-        reads.append(_count_all_columns(back).select(
-            F.lit(table).alias("table_name"), F.lit(n).cast("bigint").alias("rows_written"),
-            F.col("n").alias("rows_read"),
-        ))
-    return union_all(reads)
+    counts = [
+        (table, int(seen[table].get["rows"]), _count_parsed(read_csv(spark, f"{out}/{table}", curated_schema(table)), table))
+        for table in tables
+    ]
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint, rows_read bigint")
 
 
 # Warehouse -----------------------------------------------------------------
@@ -152,15 +149,21 @@ def load_csv_into(
 ) -> tuple[str, int]:
     """Load one exported CSV folder into a warehouse table, or refuse it.
 
-    The header must name the declared columns in order, and the data as read
-    back (and ``source``, the table it was exported from, when given) must
-    satisfy every NOT NULL and length rule; otherwise nothing is loaded. Loading appends unless ``overwrite`` is set, so loading a folder
-    twice doubles its rows. Returns (status, rows loaded).
+    Every file's header must name the declared columns in order, and the data
+    as read back (and ``source``, the table it was exported from, when given)
+    must satisfy every NOT NULL and length rule; otherwise nothing is loaded.
+    Loading appends unless ``overwrite`` is set: then a loaded folder replaces
+    the table's rows, and a refused one leaves it empty. Returns (status, rows
+    loaded).
     """
-    declared = [c.name for c in CURATED_COLUMNS[table]]
-    header = spark.read.option("header", "true").csv(folder).columns
-    if header != declared:
+    def refuse() -> tuple[str, int]:
+        if overwrite:
+            nothing = spark.createDataFrame([], curated_schema(table))
+            nothing.write.insertInto(f"`{database}`.`{table}`", overwrite=True)
         return "refused", 0
+
+    if wrong_headers(spark, folder, [c.name for c in CURATED_COLUMNS[table]]):
+        return refuse()
     data = read_csv(spark, folder, curated_schema(table), strict=True)
     rules = checks.constraint_rules(table)
     reports = [checks.quality.check_constraints(data, table, rules)]
@@ -170,7 +173,7 @@ def load_csv_into(
         reports.append(checks.quality.check_constraints(source, table, rules))
     violations = union_all(reports).agg(F.sum("violations")).first()[0]
     if violations:
-        return "refused", 0
+        return refuse()
     seen = Observation(f"load_{table}")
     data.observe(seen, F.count(F.lit(1)).alias("rows")).write.insertInto(f"`{database}`.`{table}`", overwrite=overwrite)
     return "loaded", int(seen.get["rows"])
@@ -235,9 +238,8 @@ def curated_model(spark: SparkSession, raw_dir: str, out_dir: str, fmt: str = DE
 def partitioned_athlete_table(dim_athlete: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Write the athlete dimension partitioned by country code and read it back.
 
-    Rows are range-partitioned by (code, id) before writing, so a dominant
-    code is written by several tasks. NULL codes land in the default partition
-    and read back as NULL; the declared schema keeps codes as text.
+    NULL codes land in the default partition and read back as NULL, empty ones
+    read back as empty; the declared schema keeps codes as text.
     """
     write_curated(dim_athlete, "dim_athlete", path, fmt)
     return read_curated(dim_athlete.sparkSession, path, "dim_athlete", fmt)

@@ -16,7 +16,8 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, partition_b
     ``fmt`` is any installed data source ("parquet", "orc", or "delta" when
     its package is on the classpath).
     """
-    writer = df.write.format(fmt).mode("overwrite")
+    # Static: old partitions go too, whatever the session's own mode is.
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

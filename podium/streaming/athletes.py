@@ -1,38 +1,37 @@
 """Streaming ingest of athlete registrations.
 
-Raw registration files are read as a stream with the declared schema. A
-streaming aggregation keeps, per athlete id, the raw row cleaning prefers
-among all rows seen so far (a ``min`` over the preference order, held in
-the state store inside the stream's checkpoint). In update mode every
-micro-batch emits the ids it touched with their current preferred row, and
-``foreachBatch`` replaces those rows in the stored target, using the
-micro-batch id as the target version. A batch replayed after a restart
-finds its version already committed and is skipped, so rows are neither
-lost nor counted twice. The counts per (code, country, discipline) move
-with the target in the same micro-batch.
+Raw registration files are read as a stream with the declared schema. Every
+micro-batch is added to the stored target under the stream's own id and the
+batch's number; a batch replayed after a restart replaces what it wrote before.
+Streams with different checkpoints, and batch loads, share a target without
+touching each other's rows. The counts per (code, country, discipline) are
+published after each micro-batch.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans import incremental
-from podium.plans.cleaning import preferred_athletes
 from podium.session import checkpoint_dir
 from podium.sources.schemas import RAW_SCHEMAS
 
 
-def athlete_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw athlete Parquet files of a folder, as a stream."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS["athletes"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+#: Input of one micro-batch.
+BATCH_BYTES = 10 << 30
+
 
+def athlete_stream(spark: SparkSession, source_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw athlete Parquet files of a folder, as a stream of batches of about
+    ``batch_bytes``."""
+    return spark.readStream.schema(RAW_SCHEMAS["athletes"]).option("maxBytesPerTrigger", batch_bytes).parquet(source_dir)
 
-def _version(batch_id: int) -> int:
-    return batch_id + 1
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def run_athlete_ingest(
@@ -41,33 +40,25 @@ def run_athlete_ingest(
     target: str,
     checkpoint: str,
     counts: str | None = None,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Process every file available now, then stop.
 
-    Upserts the target by athlete id and, when ``counts`` is given, keeps
-    the athlete counts in step. Calling it again later picks up new files
-    only; a run stopped part-way resumes from its checkpoint.
+    Upserts the target by athlete id and, when ``counts`` is given, publishes
+    the athlete counts after each batch. Calling it again later picks up new
+    files only; a run stopped part-way resumes from its checkpoint.
     """
-
     checkpoint_dir(spark)
-    for store in (target, counts):
-        if store is not None:
-            incremental.open_store(spark, store)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        version = _version(batch_id)
-        # Both steps read the batch: write it once to the shared checkpoint
-        # folder rather than recompute the stateful step.
-        changed = changed.checkpoint(eager=True)
-        incremental.replace_rows(spark, target, changed, version)
+
+    def upsert(batch: DataFrame, number: int) -> None:
+        source = stream_id(spark, checkpoint)
+        incremental.merge_batch(spark, target, batch, source, number)
         if counts is not None:
-            incremental.update_counts(spark, target, counts, changed, version)
+            incremental.update_counts(spark, target, counts, source, number)
 
     query = (
-        preferred_athletes(athlete_stream(spark, source_dir, files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        athlete_stream(spark, source_dir, batch_bytes)
+        .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -77,15 +68,15 @@ def run_athlete_ingest(
         raise query.exception()
 
 
-def stream_athlete_ingest(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stream_athlete_ingest(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the folder into the athlete target and return its dimension."""
     target = f"{work_dir}/target"
-    run_athlete_ingest(spark, source_dir, target, f"{work_dir}/checkpoint")
+    run_athlete_ingest(spark, source_dir, target, f"{work_dir}/checkpoint", batch_bytes=batch_bytes)
     return incremental.target_dim_athlete(spark, target)
 
 
-def stream_athlete_counts(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stream_athlete_counts(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream the folder and return the athlete counts kept along the way."""
     target, counts = f"{work_dir}/target", f"{work_dir}/counts"
-    run_athlete_ingest(spark, source_dir, target, f"{work_dir}/checkpoint", counts=counts)
+    run_athlete_ingest(spark, source_dir, target, f"{work_dir}/checkpoint", counts=counts, batch_bytes=batch_bytes)
     return incremental.current_counts(spark, counts)

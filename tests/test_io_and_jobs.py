@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from conftest import duck, normalized
 from podium.plans import checks, pipeline
 from podium.plans.expected_sql import EXPECTED_SQL
-from podium.plans.incremental import current_counts, merge_batch, merge_batches, target_dim_athlete
+from podium.plans.incremental import (
+    compact_store, current_counts, merge_batch, merge_batches, read_batches, target_dim_athlete, update_counts,
+)
 from podium.plans.model import RawGames, load_model
 from podium.sources.csv import export_csv, read_csv
 from podium.sources.raw import SchemaMismatch, conform, read_raw_tables
 from podium.sources.schemas import RAW_SCHEMAS, curated_schema
-from podium.streaming.athletes import run_athlete_ingest
+from podium.streaming.athletes import run_athlete_ingest, stream_id
 
 
 def test_csv_keeps_commas_and_quotes(spark, scratch):
@@ -109,13 +111,63 @@ def test_merge_is_order_free_and_idempotent(spark, data_root, scratch):
     merge_batches(spark, f"{scratch}/t2", list(reversed(batches)) + batches[:1])
     assert normalized(map(tuple, target_dim_athlete(spark, f"{scratch}/t2").collect())) == expected
 
-    # A merge stopped before its commit leaves files but no commit: rerunning
-    # the same version replaces them.
-    batches[0].write.parquet(f"{scratch}/t3/v=1")
-    assert merge_batch(spark, f"{scratch}/t3", batches[0], 1)
-    assert not merge_batch(spark, f"{scratch}/t3", batches[0], 1)
+    # The same batch under the same name replaces itself.
+    for _ in range(2):
+        merge_batch(spark, f"{scratch}/t3", batches[0], "drop", 0)
     merge_batches(spark, f"{scratch}/t3", batches[1:])
     assert normalized(map(tuple, target_dim_athlete(spark, f"{scratch}/t3").collect())) == expected
+    compact_store(spark, f"{scratch}/t3", f"{scratch}/t4")
+    assert normalized(map(tuple, target_dim_athlete(spark, f"{scratch}/t4").collect())) == expected
+    assert read_batches(spark, f"{scratch}/t4", RAW_SCHEMAS["athletes"]).count() == batches[0].unionAll(batches[1]).unionAll(batches[2]) \
+        .select("athlete_id").distinct().count()
+
+
+def test_streams_and_batches_share_a_target(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    raw = read_raw_tables(spark, folder)["athletes"]
+    bucket = F.pmod(F.xxhash64(*RAW_SCHEMAS["athletes"].fieldNames()), F.lit(3))
+    target, counts = f"{scratch}/target", f"{scratch}/counts"
+    merge_batches(spark, target, [raw.where(bucket == 0)])
+    for i in (1, 2):  # two streams, each with a checkpoint of its own
+        raw.where(bucket == i).repartition(2).write.parquet(f"{scratch}/drops{i}")
+        run_athlete_ingest(spark, f"{scratch}/drops{i}", target, f"{scratch}/checkpoint{i}", counts=counts, batch_bytes=1)
+    # A stop between the target's write and the counts' repeats both.
+    source = stream_id(spark, f"{scratch}/checkpoint2")
+    last = max(r["batch"] for r in read_batches(spark, target, RAW_SCHEMAS["athletes"]).where(F.col("source") == source).select("batch").distinct().collect())
+    update_counts(spark, target, counts, source, last)
+    con = duck(folder)
+    assert normalized(map(tuple, target_dim_athlete(spark, target).collect())) == normalized(con.execute(EXPECTED_SQL["dim_athlete"]).fetchall())
+    assert normalized(map(tuple, current_counts(spark, counts).collect())) == normalized(con.execute(EXPECTED_SQL["fact_athlete_counts"]).fetchall())
+
+
+def test_csv_checks_see_every_header_and_value(spark, scratch):
+    schema = "a int, b string"
+    rows = [(1, 'two\nlines, "quoted"'), (2, None)]
+    export_csv(spark.createDataFrame(rows, schema), f"{scratch}/good")
+    struct = spark.createDataFrame([], schema).schema
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/good", struct).collect())) == rows
+    for name, header in (("case", "A,b"), ("order", "b,a")):
+        os.makedirs(f"{scratch}/{name}")
+        for file, line in (("1.csv", "a,b"), ("2.csv", header)):
+            with open(f"{scratch}/{name}/{file}", "w") as f:
+                f.write(f"{line}\n1,x\n")
+        with pytest.raises(ValueError, match="header"):
+            read_csv(spark, f"{scratch}/{name}", struct)
+    spark.createDataFrame([("x", "y")], "a string, b string").write.option("header", "true").csv(f"{scratch}/text")
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
+        pipeline._count_parsed(read_csv(spark, f"{scratch}/text", struct), "text")
+
+
+def test_partition_codes_come_back_as_they_were(spark, scratch):
+    rows = [(i, "n", "Male", code, "Judo", 1990, 31) for i, code in enumerate(["", None, "ARV", "%", "%x", " "])]
+    table = spark.createDataFrame(rows, curated_schema("dim_athlete"))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        back = pipeline.partitioned_athlete_table(table, f"{scratch}/p")
+        assert sorted(map(tuple, back.collect())) == rows
+        assert pipeline.partitioned_athlete_table(table.limit(1), f"{scratch}/p").count() == 1
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
 def test_stream_resumes_after_restart(spark, data_root, scratch):

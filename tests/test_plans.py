@@ -3,7 +3,11 @@ pruned scans and no single-task step over athlete rows."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from podium.plans import jobs
 
@@ -25,17 +29,37 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def single_task_windows_over_athletes(plan: str) -> list[str]:
+    """Windows whose rows all come to one task and still hold athlete rows: no
+    aggregation stands between the window and the scan of the athletes."""
+    lines, found = plan.splitlines(), []
+    depth = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    for i, line in enumerate(lines):
+        if " Window [" in line:
+            below = []
+            for text, deep in zip(lines[i + 1:], depth[i + 1:]):
+                if deep <= depth[i]:
+                    break
+                below.append(text)
+            until = next((k for k, text in enumerate(below) if "Aggregate(" in text), len(below))
+            rows = "\n".join(below[:until])
+            if "Exchange SinglePartition" in rows and "athletes.parquet" in rows:
+                found.append(line)
+    return found
+
+
+def test_single_task_windows_are_found(spark, data_root):
+    athletes = spark.read.parquet(f"{data_root}/sf0.001/athletes.parquet")
+    numbered = athletes.withColumn("n", F.row_number().over(Window.orderBy("athlete_id")))
+    assert single_task_windows_over_athletes(plan_text(numbered))
+
+
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_python_in_plans(spark, data_root, name):
     plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES)
     if name not in MEDAL_ONLY:
-        lines = [line.strip() for line in plan.splitlines()]
-        single_task_windows = [
-            line for line, below in zip(lines, lines[1:])
-            if "Window [" in line and "Exchange SinglePartition" in below
-        ]
-        assert not single_task_windows
+        assert not single_task_windows_over_athletes(plan)
 
 
 def test_dedupe_is_one_shuffle_on_the_id(spark, data_root):
@@ -48,7 +72,7 @@ def test_dedupe_is_one_shuffle_on_the_id(spark, data_root):
 def test_counts_combine_before_the_shuffle(spark, data_root):
     df = jobs.fact_athlete_counts(spark, f"{data_root}/sf0.001")
     physical = df._jdf.queryExecution().executedPlan().toString()
-    assert "partial_count" in physical or "partial_min" in physical
+    assert "partial_count" in physical
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
@@ -66,5 +90,20 @@ def test_country_selection_reads_one_partition(spark, data_root, scratch):
     pipeline.curate_games_model(spark, f"{data_root}/sf0.001", f"{scratch}/curated", export=False)
     roster = dashboard.country_roster(load_model(spark, folder=f"{scratch}/curated"), "ARV")
     plan = plan_text(roster)
-    assert "PartitionFilters: [isnotnull(country_code" in plan and "(country_code#" in plan
+    assert re.search(r"PartitionFilters: \[[^\n]*?country_code#[^\n]*?PushedFilters", plan)
     assert roster.count() == jobs.country_roster(spark, f"{data_root}/sf0.001").count()
+
+
+def test_profiles_copy_no_rows(spark, data_root):
+    assert "Expand" not in plan_text(jobs.profile_raw_tables(spark, f"{data_root}/sf0.001"))
+
+
+def test_gender_shares_add_up_when_one_gender_is_unknown(spark, data_root):
+    from podium.plans import dashboard
+    from podium.plans.model import RawGames
+
+    model = RawGames.read(spark, f"{data_root}/sf0.001").model
+    model.__dict__["fact_gender_participation"] = spark.createDataFrame(
+        [("Judo", None, 4, 4), ("Golf", None, 6, 6)], "discipline string, male int, female int, total_participants int")
+    assert {r["gender"]: (r["participants"], r["share"]) for r in dashboard.gender_split(model).collect()} == \
+        {"Male": (None, 0.0), "Female": (10, 1.0)}
