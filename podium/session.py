@@ -20,10 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark delete checkpoint files once their DataFrames are released.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state (one preferred row per athlete id) lives in RocksDB,
-    # off the JVM heap, so it can grow with the registration history.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
