@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,12 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, (text or "").encode().split())) + self.end
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str, end_id: int) -> WordEncoder:
+    """The worker's encoder; later tasks go on with the words it remembers."""
+    return WordEncoder(vocabulary, end_id)
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A shared dictionary; where there are too few samples to train one, the
     samples themselves, which compress as well for a small table."""
@@ -79,7 +86,7 @@ def write_token_store(
     every = 1 + texts.count() // SAMPLE_DOCS
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary, end_id)
+        encoder = word_encoder(vocabulary, end_id)
         for pdf in batches:
             yield pd.DataFrame({"id": pdf["id"], "data": [encoder.encode(t)[:4 * SAMPLE_IDS] for t in pdf["text"]]})
 
@@ -92,7 +99,7 @@ def write_token_store(
     shared = spark.sparkContext.broadcast(dictionary)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary, end_id)
+        encoder = word_encoder(vocabulary, end_id)
         packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(shared.value))
         part, number = TaskContext.get().partitionId(), 0
         ids, ends, frames, n_tokens = [], [], bytearray(), 0
