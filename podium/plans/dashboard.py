@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import divide_or_default
-from podium.functions.text import UNKNOWN_COUNTRY
+from podium.functions.text import UNKNOWN_COUNTRY, folded
+from podium.operators.aggregate import union_all
 from podium.operators.joins import join_null_safe
 from podium.operators.topk import desc_then, sort_desc, top_k
 from podium.plans import measures
@@ -146,6 +147,43 @@ def country_sliced_kpis(model: GamesModel, codes: Sequence[str] = DEFAULT_COUNTR
     )
 
 
+def participation_page(
+    model: GamesModel, disciplines: Sequence[str] = DEFAULT_DISCIPLINES, codes: Sequence[str] = DEFAULT_COUNTRY_SELECTION
+) -> DataFrame:
+    """The participation page under both selections at once, as ``visual, label,
+    value``. Entries follow the disciplines only, since they carry no country;
+    athletes follow both."""
+    chosen = measures.slice_by_country(measures.slice_by_discipline(model, disciplines), codes)
+    return union_all([
+        df.select(F.lit(visual).alias("visual"), F.col(label).alias("label"), F.col(value).alias("value"))
+        for visual, df, label, value in (
+            ("gender_split", gender_split(chosen), "gender", "share"),
+            ("female_participation", measures.female_participation(chosen, ["discipline"]), "discipline", "female_participation"),
+            ("average_age", age_profile(chosen), "discipline", "avg_age"),
+        )
+    ])
+
+
+def age_by_country_and_gender(model: GamesModel) -> DataFrame:
+    """Athletes, mean, median and 90th-percentile age per country code and gender.
+
+    Athletes are counted per age first, so a group's window sees one row per age
+    however many athletes a country has. A percentile is the smallest age that
+    enough of the group does not exceed, found in whole numbers.
+    """
+    word = folded("gender")
+    gender = F.when(word == "female", "Female").when(word == "male", "Male").otherwise("Other")
+    ages = model.dim_athlete.groupBy("country_code", gender.alias("gender"), "age_at_games").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("country_code", "gender")
+    so_far = ages.withColumn("_up_to", F.sum("n").over(group.orderBy("age_at_games"))).withColumn("_all", F.sum("n").over(group))
+    age = F.col("age_at_games")
+    return so_far.groupBy("country_code", "gender").agg(
+        F.sum("n").alias("athletes"), (F.sum(age * F.col("n")) / F.sum("n")).alias("avg_age"),
+        F.min(F.when(F.col("_up_to") * 2 >= F.col("_all"), age)).alias("median_age"),
+        F.min(F.when(F.col("_up_to") * 10 >= F.col("_all") * 9, age)).alias("p90_age"),
+    )
+
+
 def dashboard_datasets(model: GamesModel, country: str = DEFAULT_COUNTRY) -> dict[str, DataFrame]:
     """Every dataset of the three report pages, keyed by its name."""
     return {

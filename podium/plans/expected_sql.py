@@ -1,7 +1,7 @@
-"""DuckDB SQL stating what each query returns, over the five raw tables.
+"""DuckDB SQL stating what each query returns, over the raw tables.
 
 The raw tables are registered as views under their own names (athletes,
-coaches, teams, entries_gender, medals). Every statement is self-contained
+coaches, teams, entries_gender, medals, event_results). Every statement is self-contained
 and is written from the definitions of the queries, independently of the
 Spark plans, so comparing the two checks the plans. DuckDB differs from
 Spark in a few places that the statements spell out:
@@ -607,6 +607,106 @@ SELECT country_code, country, total AS stated_total, rank AS stated_rank,
 FROM clean_medals
 """)
 
+# Event results of all editions, one row per result id.
+_RESULTS = """
+results AS (
+    SELECT DISTINCT * REPLACE (CASE lower(trim(medal, ' '))
+        WHEN 'gold' THEN 'Gold' WHEN 'silver' THEN 'Silver' WHEN 'bronze' THEN 'Bronze' END AS medal)
+    FROM event_results
+)"""
+_MEDAL_COUNTS = """
+CAST(count(*) FILTER (medal = 'Gold') AS BIGINT) AS gold, CAST(count(*) FILTER (medal = 'Silver') AS BIGINT) AS silver,
+CAST(count(*) FILTER (medal = 'Bronze') AS BIGINT) AS bronze, CAST(count(medal) AS BIGINT) AS total_medals"""
+_STANDINGS = f"""WITH {_RESULTS.strip()},
+counts AS (
+    SELECT games_year, country_code, {_MEDAL_COUNTS} FROM results
+    WHERE medal IS NOT NULL AND games_year IS NOT NULL GROUP BY games_year, country_code
+),
+standings AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY games_year
+        ORDER BY gold DESC, silver DESC, bronze DESC, country_code ASC NULLS LAST) AS INTEGER) AS medal_rank
+    FROM counts
+)"""
+
+LOAD_EVENT_RESULTS = f"WITH {_RESULTS.strip()} SELECT * FROM results"
+STREAM_MEDAL_STANDINGS = _STANDINGS + " SELECT * FROM standings"
+MEDAL_TABLE_BY_EDITION = _STANDINGS + """
+SELECT s.*, b.medal_rank - s.medal_rank AS rank_change
+FROM standings s LEFT JOIN standings b
+    ON b.country_code IS NOT DISTINCT FROM s.country_code
+    AND b.games_year = (SELECT max(e.games_year) FROM standings e WHERE e.games_year < s.games_year)
+"""
+MEDALS_BY_DISCIPLINE = "WITH " + (FACTS_CTE + "," + _RESULTS).strip() + f"""
+SELECT discipline, r.country_code, any_value(l.country) AS country, {_MEDAL_COUNTS}
+FROM results r LEFT JOIN lookup l ON l.country_code = r.country_code
+WHERE games_year = 2021 AND medal IS NOT NULL GROUP BY discipline, r.country_code
+"""
+PARTICIPATION_TRENDS = f"""WITH {_RESULTS.strip()},
+sums AS (
+    SELECT games_year, discipline, count(*) AS entries, CAST(sum(female) AS BIGINT) AS female,
+           CAST(sum(female + male) AS BIGINT) AS participants
+    FROM results WHERE games_year IS NOT NULL GROUP BY games_year, discipline
+),
+shares AS (SELECT *, {_ratio_or_zero('female', 'participants')} AS female_participation FROM sums)
+SELECT *, female_participation - (
+    SELECT arg_max(b.female_participation, b.games_year) FROM shares b
+    WHERE b.discipline IS NOT DISTINCT FROM s.discipline AND b.games_year < s.games_year) AS change
+FROM shares s
+"""
+
+AGE_BY_COUNTRY_AND_GENDER = _with("""
+SELECT country_code, CASE lower(trim(gender, ' ')) WHEN 'female' THEN 'Female' WHEN 'male' THEN 'Male' ELSE 'Other' END AS gender,
+       count(*) AS athletes, avg(age_at_games) AS avg_age,
+       list_sort(list(age_at_games))[(count(*) + 1) // 2] AS median_age,
+       list_sort(list(age_at_games))[(count(*) * 9 + 9) // 10] AS p90_age
+FROM dim_athlete GROUP BY ALL
+""")
+
+PARTICIPATION_PAGE = _with(f"""
+, entries AS (SELECT * FROM fact_gender_participation WHERE discipline IN ('Athletics', 'Swimming')),
+sums AS (SELECT coalesce(sum(male), 0) AS m, coalesce(sum(female), 0) AS f FROM entries)
+SELECT 'gender_split' AS visual, 'Male' AS label, {_ratio_or_zero('m', '(m + f)')} AS value FROM sums
+UNION ALL SELECT 'gender_split', 'Female', {_ratio_or_zero('f', '(m + f)')} FROM sums
+UNION ALL SELECT 'female_participation', discipline, {_ratio_or_zero('sum(female)', 'sum(total_participants)')}
+FROM entries GROUP BY discipline
+UNION ALL SELECT 'average_age', discipline, avg(age_at_games) FROM dim_athlete
+WHERE discipline IN ('Athletics', 'Swimming') AND country_code IN {_SELECTED} GROUP BY discipline
+""")
+
+DATA_REFRESH_DATE = "SELECT DATE '2021-08-08' AS refresh_date"
+
+# Rows that meet every length and NOT NULL rule, with empty text as NULL.
+WAREHOUSE_REPORTS = _with(f"""
+, medals_in AS (
+    SELECT nullif(country, '') AS country, total_medals, medal_rank FROM fact_medals
+    WHERE coalesce(length(country_code), 0) <= 10 AND coalesce(length(country), 0) <= 100
+),
+entries_in AS (
+    SELECT nullif(discipline, '') AS discipline, female, total_participants FROM fact_gender_participation
+    WHERE coalesce(length(discipline), 0) <= 100
+),
+counts_in AS (
+    SELECT nullif(country, '') AS country, nullif(discipline, '') AS discipline, athlete_count FROM fact_athlete_counts
+    WHERE coalesce(length(country_code), 0) <= 10 AND coalesce(length(country), 0) <= 100 AND coalesce(length(discipline), 0) <= 100
+),
+athletes_in AS (
+    SELECT nullif(discipline, '') AS discipline, age_at_games FROM dim_athlete
+    WHERE name != '' AND length(name) <= 150 AND coalesce(length(gender), 0) <= 10
+      AND coalesce(length(country_code), 0) <= 10 AND coalesce(length(discipline), 0) <= 100
+),
+by_name AS (SELECT country, sum(athlete_count) AS n FROM counts_in GROUP BY country)
+SELECT 'top_countries_by_medals' AS report, country AS label, CAST(total_medals AS DOUBLE) AS value
+FROM (SELECT * FROM medals_in ORDER BY total_medals DESC NULLS LAST, country ASC, medal_rank ASC LIMIT 10)
+UNION ALL SELECT 'female_pct_by_discipline', discipline,
+    CASE WHEN total_participants != 0 THEN CAST(female AS DOUBLE) / total_participants * 100 END FROM entries_in
+UNION ALL SELECT 'top_countries_by_athletes', country, n FROM (SELECT * FROM by_name ORDER BY n DESC, country ASC LIMIT 15)
+UNION ALL SELECT 'discipline_popularity', discipline, sum(athlete_count) FROM counts_in GROUP BY discipline
+UNION ALL SELECT 'avg_age_by_discipline', discipline, {_half_up('sum(age_at_games)', 'count(age_at_games)', 1)}
+FROM athletes_in GROUP BY discipline
+UNION ALL SELECT 'medal_efficiency', m.country, {_half_up('total_medals', 'n', 3)}
+FROM medals_in m JOIN by_name b ON m.country = b.country
+""")
+
 PUBLISH_DASHBOARD_DATASETS = " UNION ALL ".join(
     f"SELECT '{name}' AS dataset_name, count(*) AS row_count FROM ({sql})"
     for name, sql in [
@@ -687,4 +787,13 @@ EXPECTED_SQL: dict[str, str] = {
     "unmatched_medal_countries": UNMATCHED_MEDAL_COUNTRIES,
     "rank_by_total": RANK_BY_TOTAL,
     "medal_rank_comparison": MEDAL_RANK_COMPARISON,
+    "warehouse_reports": WAREHOUSE_REPORTS,
+    "data_refresh_date": DATA_REFRESH_DATE,
+    "participation_page": PARTICIPATION_PAGE,
+    "age_by_country_and_gender": AGE_BY_COUNTRY_AND_GENDER,
+    "load_event_results": LOAD_EVENT_RESULTS,
+    "medal_table_by_edition": MEDAL_TABLE_BY_EDITION,
+    "medals_by_discipline": MEDALS_BY_DISCIPLINE,
+    "participation_trends": PARTICIPATION_TRENDS,
+    "stream_medal_standings": STREAM_MEDAL_STANDINGS,
 }

@@ -7,19 +7,23 @@ output put it in a fresh folder under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import analytics, checks, cleaning, dashboard, estimates, measures, pipeline, reconciliation
+from podium.plans import analytics, checks, cleaning, dashboard, editions, estimates, measures, pipeline, reconciliation
 from podium.plans.incremental import merge_batches, target_dim_athlete
 from podium.plans.model import RawGames
 from podium.operators import sampling
 from podium.session import run_folder
-from podium.sources.raw import read_raw_tables
+from podium.sources.raw import read_raw, read_raw_tables
 
 # Parameters of the seeded sampling jobs.
 SAMPLE_ROWS_DUPLICATED = 1000
 SAMPLE_ROWS_BLANKED = 500
 SAMPLE_SEED = 42
+# When the tables of the 2021 games were last curated.
+CURATED_AT = datetime(2021, 8, 8, 23, 30, tzinfo=timezone.utc)
 
 
 def _games(spark: SparkSession, raw_dir: str) -> RawGames:
@@ -89,6 +93,22 @@ def load_warehouse_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipeline.load_warehouse_tables(spark, f"{out}/curated", database, f"{out}/tables")
 
 
+def warehouse_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the valid curated rows into a warehouse and report from there."""
+    out = run_folder(spark, "reports")
+    pipeline.curate_games_model(spark, raw_dir, f"{out}/curated", export=False)
+    database = "reports_" + out.rsplit("-", 1)[-1]
+    status = pipeline.load_valid_rows(spark, f"{out}/curated", database, f"{out}/tables", f"{out}/load")
+    return pipeline.warehouse_reports(spark, database, status)
+
+
+def data_refresh_date(spark: SparkSession, raw_dir: str, run_time: datetime = CURATED_AT) -> DataFrame:
+    """Curate at a given time and read the date back from the stored tables."""
+    out = run_folder(spark, "refresh")
+    pipeline.curate_games_model(spark, raw_dir, out, export=False, run_time=run_time)
+    return pipeline.data_refresh_date(spark, out)
+
+
 def csv_export_roundtrip(spark: SparkSession, raw_dir: str) -> DataFrame:
     model = _games(spark, raw_dir).stage_athletes().model
     return pipeline.csv_export_roundtrip(checks.curated_tables(model), run_folder(spark, "csv"))
@@ -199,6 +219,37 @@ def country_sliced_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dashboard.country_sliced_kpis(_games(spark, raw_dir).model, dashboard.DEFAULT_COUNTRY_SELECTION)
 
 
+def participation_page(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboard.participation_page(_games(spark, raw_dir).model)
+
+
+def age_by_country_and_gender(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboard.age_by_country_and_gender(_games(spark, raw_dir).model)
+
+
+# Editions of the games -----------------------------------------------------------------
+
+def load_event_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the results of all editions and return the fact as read back."""
+    return editions.load_all_editions(read_raw(spark, raw_dir, "event_results"), run_folder(spark, "results"))
+
+
+def _results(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.clean_results(read_raw(spark, raw_dir, "event_results"))
+
+
+def medal_table_by_edition(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.medal_table_by_edition(_results(spark, raw_dir))
+
+
+def medals_by_discipline(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.medals_by_discipline(_results(spark, raw_dir), _games(spark, raw_dir).model.country_lookup)
+
+
+def participation_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.participation_trends(_results(spark, raw_dir))
+
+
 # Measures and relationships ----------------------------------------------------------
 
 def female_participation_overall(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -87,11 +87,6 @@ def country_medal_rank(model: GamesModel, countries: Sequence[str] | None = None
     return ranked if countries is None else ranked.where(F.col("country").isin(list(countries)))
 
 
-def data_refresh_date(model: GamesModel, run_ts: str) -> DataFrame:
-    """The 'last refreshed' value: the date of the run time the caller gives."""
-    return model.fact_medals.agg(F.max(F.to_date(F.lit(run_ts))).alias("data_refresh_date"))
-
-
 # Relationships -----------------------------------------------------------
 
 def medals_with_country(model: GamesModel) -> DataFrame:

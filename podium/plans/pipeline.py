@@ -10,16 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.operators.aggregate import row_counts, union_all
-from podium.plans import checks, dashboard
+from podium.plans import analytics, checks, dashboard
 from podium.plans import model as star
-from podium.plans.model import CURATED_PARTITIONING, GamesModel, RawGames, model_from_curated, partition_text, read_curated
+from podium.plans.model import (
+    CURATED_PARTITIONING, GamesModel, RawGames, load_model, model_from_curated, partition_text, read_curated,
+)
 from podium.sources.csv import export_csv, read_csv, wrong_headers
 from podium.sources.schemas import CURATED_COLUMNS, RAW_SCHEMAS, curated_schema
 from podium.sources.tables import DEFAULT_FORMAT, read_table, write_table
@@ -70,6 +74,7 @@ def curate_games_model(
     fmt: str = DEFAULT_FORMAT,
     year: int = GAMES_YEAR,
     export: bool = True,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Read, clean, model, write and export; return row counts per stage.
 
@@ -78,8 +83,11 @@ def curate_games_model(
     ``<out>/csv/<table>``. Cleaned coaches and teams are counted, not
     written. Returns ``stage, table_name, row_count`` (14 rows); curated
     counts are taken from the tables as read back. ``export=False`` skips
-    the CSV export when only the stored tables are needed.
+    the CSV export when only the stored tables are needed. ``run_time`` (now,
+    unless given; with a time zone) is stored beside the tables once they are
+    complete, for ``data_refresh_date``.
     """
+    started = run_time or datetime.now(timezone.utc)
     out = out_dir.rstrip("/")
     raw = RawGames.read(spark, raw_dir, year)
     write_table(raw.athletes, f"{out}/clean_athletes", fmt)
@@ -91,6 +99,7 @@ def curate_games_model(
     stored = {t: read_curated(spark, f"{out}/{t}", t, fmt) for t in CURATED_COLUMNS}
     if export:
         run_together([partial(export_csv, df, f"{out}/csv/{table}") for table, df in stored.items()])
+    write_table(spark.range(1).select(F.timestamp_seconds(F.lit(int(started.timestamp()))).alias("run_time")), f"{out}/curation_run", fmt)
     return union_all([
         row_counts({t: raw.table(t) for t in RAW_SCHEMAS}, "raw"),
         row_counts({"athletes": athletes, "coaches": raw.coaches, "teams": raw.teams}, "cleaned"),
@@ -98,6 +107,17 @@ def curate_games_model(
     ])
 
 
+def data_refresh_date(spark: SparkSession, curated_dir: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """The UTC date of the run that wrote the curated tables, one row.
+
+    Days are counted from the stored instant, so the session's time zone does
+    not matter.
+    """
+    run = read_table(spark, f"{curated_dir.rstrip('/')}/curation_run", fmt)
+    days = F.floor(F.unix_seconds("run_time") / 86_400).cast("int")
+    return run.select(F.date_from_unix_date(days).alias("refresh_date"))
+
+
 def _count_parsed(df: DataFrame, name: str) -> int:
     """Rows of ``df``, counted while every field is parsed and thrown away, so a
     malformed row fails the count."""
@@ -146,6 +166,7 @@ def load_csv_into(
     folder: str,
     overwrite: bool = False,
     source: DataFrame | None = None,
+    keep_spaces: bool = False,
 ) -> tuple[str, int]:
     """Load one exported CSV folder into a warehouse table, or refuse it.
 
@@ -164,7 +185,7 @@ def load_csv_into(
 
     if wrong_headers(spark, folder, [c.name for c in CURATED_COLUMNS[table]]):
         return refuse()
-    data = read_csv(spark, folder, curated_schema(table), strict=True)
+    data = read_csv(spark, folder, curated_schema(table), strict=True, keep_spaces=keep_spaces)
     rules = checks.constraint_rules(table)
     reports = [checks.quality.check_constraints(data, table, rules)]
     if source is not None:
@@ -209,6 +230,65 @@ def load_warehouse_tables(
     return union_all(results)
 
 
+def split_valid_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that meet every declared rule, and those that break one. Empty text
+    becomes NULL first, as it does in a load."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    loaded = df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts}) if texts else df
+    broken = F.lit(False)
+    for column, rule, longest in checks.constraint_rules(table):
+        value = F.col(column)
+        broken |= value.isNull() if rule == "not_null" else F.coalesce(F.length(value) > longest, F.lit(False))
+    return loaded.where(~broken), loaded.where(broken)
+
+
+def load_valid_rows(
+    spark: SparkSession, curated_dir: str, database: str, location: str, work_dir: str, fmt: str = DEFAULT_FORMAT
+) -> dict[str, str]:
+    """Load all rows that meet the warehouse's rules; return each table's status.
+
+    The others go to ``<work_dir>/quarantine/<table>``, the exports that are
+    loaded to ``<work_dir>/csv/<table>``.
+    """
+    create_tables(spark, database, location)
+
+    def load(table: str) -> str:
+        stored = read_curated(spark, f"{curated_dir.rstrip('/')}/{table}", table, fmt)
+        valid, broken = split_valid_rows(stored, table)
+        write_table(broken, f"{work_dir}/quarantine/{table}", fmt)
+        export_csv(valid, f"{work_dir}/csv/{table}", keep_spaces=True)
+        return load_csv_into(spark, database, table, f"{work_dir}/csv/{table}", overwrite=True, source=valid, keep_spaces=True)[0]
+
+    with ThreadPoolExecutor(max_workers=len(CURATED_COLUMNS)) as pool:
+        return dict(zip(CURATED_COLUMNS, pool.map(load, CURATED_COLUMNS)))
+
+
+REPORTED_TABLES = ("dim_athlete", "fact_medals", "fact_gender_participation", "fact_athlete_counts")
+
+
+def warehouse_reports(spark: SparkSession, database: str, status: dict[str, str]) -> DataFrame:
+    """The six analytical reports over loaded tables, as ``report, label, value``.
+
+    Raises an error when the load refused a table that a report reads.
+    """
+    refused = [t for t in REPORTED_TABLES if status[t] != "loaded"]
+    if refused:
+        raise ValueError(f"the warehouse refused {', '.join(refused)}, so its reports cannot run")
+    m = load_model(spark, database=database)
+    reports = {
+        "top_countries_by_medals": (analytics.top_countries_by_medals(m.fact_medals), "country", "total_medals"),
+        "female_pct_by_discipline": (analytics.female_pct_by_discipline(m.fact_gender_participation), "discipline", "female_pct"),
+        "top_countries_by_athletes": (analytics.top_countries_by_athletes(m.fact_athlete_counts), "country", "total_athletes"),
+        "discipline_popularity": (analytics.discipline_popularity(m.fact_athlete_counts), "discipline", "total_athletes"),
+        "avg_age_by_discipline": (analytics.avg_age_by_discipline(m.dim_athlete), "discipline", "avg_age"),
+        "medal_efficiency": (analytics.medal_efficiency(m.fact_medals, m.fact_athlete_counts), "country", "medals_per_athlete"),
+    }
+    return union_all([
+        df.select(F.lit(name).alias("report"), F.col(label).alias("label"), F.col(value).cast("double").alias("value"))
+        for name, (df, label, value) in reports.items()
+    ])
+
+
 # Dashboard publishing -------------------------------------------------------
 
 def publish_dashboard_datasets(

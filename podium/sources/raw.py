@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.sources.schemas import RAW_SCHEMAS
+from podium.sources.schemas import INPUT_SCHEMAS, RAW_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -17,7 +17,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
     Extra columns are ignored; a missing column or a different type fails.
     """
-    declared = RAW_SCHEMAS[table]
+    declared = INPUT_SCHEMAS[table]
     actual = {f.name: f.dataType for f in df.schema.fields}
     for field in declared.fields:
         if field.name not in actual:
@@ -42,7 +42,7 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     except AnalysisException as exc:
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-        return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+        return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
     return conform(df, table)
 
 

@@ -52,6 +52,21 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# One row per entry at an event, over all editions of the games.
+EVENT_RESULTS = T.StructType([
+    T.StructField("result_id", T.LongType()),
+    T.StructField("games_year", T.IntegerType()),
+    T.StructField("discipline", T.StringType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("country_code", T.StringType()),
+    T.StructField("female", T.IntegerType()),
+    T.StructField("male", T.IntegerType()),
+    T.StructField("medal", T.StringType()),
+])
+
+# Every table a raw folder may hold; the star schema needs only RAW_SCHEMAS.
+INPUT_SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, "event_results": EVENT_RESULTS}
+
 
 @dataclass(frozen=True)
 class Column:
