@@ -109,7 +109,7 @@ def _placed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight
         "_source_no", "_part",
         (F.sum("_words").over(Window.partitionBy("_source_no").orderBy("_part")) - F.col("_words")).alias("_before"),
     )
-    inside = Window.partitionBy("_source_no", "_part").orderBy("_key")
+    inside = Window.partitionBy("_source_no", "_part").orderBy("_key", id_col)
     so_far = F.sum("_size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     return rows.withColumn("_row", F.row_number().over(inside)).withColumn("_so_far", so_far) \
         .join(parts, ["_source_no", "_part"]).withColumn("_start", F.col("_before") + F.col("_so_far")), targets
