@@ -9,8 +9,12 @@ decide. Work is spread like this:
 * documents with equal shingle sets collapse to one representative first;
 * representatives that share a band, directly or through others, form a
   candidate group, found by linking each to its bucket's smallest member;
-* a group's texts meet in blocks of bounded size, every pair of blocks once, and
-  a block returns a spanning forest of its links, never all its pairs.
+* a group's texts meet in blocks of bounded size, each joined by the group's most
+  typical members, so that true copies link up in one pass over the group;
+* members that this leaves apart from the group's main cluster then meet all
+  others, block by block. Members of that cluster never meet again.
+
+A block returns a spanning forest of its links, never all its pairs.
 """
 
 from __future__ import annotations
@@ -29,8 +33,10 @@ from podium.session import checkpoint_dir
 
 #: A pair at similarity 0.8 shares none of 32 bands of 6 values with a chance of 6 in 100,000.
 BANDS, BAND_VALUES = 32, 6
-#: Documents of one group that meet in a block.
-BLOCK_DOCS = 1000
+#: What a block holds of one group: so many documents, or fewer of long ones.
+BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
+#: Typical members of a large group that join each of its blocks.
+HUBS = 8
 
 _HASHES = np.random.default_rng(7)
 _PERMUTE = _HASHES.integers(0, 2**31, BANDS * BAND_VALUES // 2, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -114,6 +120,46 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _candidate_groups(sets: DataFrame) -> DataFrame:
+    """Sets that share a band, directly or through others: ``id, group, weight``
+    and ``crowd``, how many sets its bands are shared with. The text that others
+    were copied from has the largest crowd."""
+    banded = sets.select("id", "weight", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    shared = banded.join(buckets, "band").drop("band").checkpoint()
+    groups = connected_components(shared.select(F.col("id").alias("a"), F.col("first_id").alias("b")))
+    crowds = shared.groupBy("id").agg(F.max("weight").alias("weight"), F.sum("n").alias("crowd"))
+    return groups.withColumnsRenamed({"node": "id", "component": "group"}).join(crowds, "id").checkpoint()
+
+
+def _first_meetings(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every member in one block of its group, and the group's hubs in all."""
+    own = F.pmod(F.xxhash64("id"), F.col("parts"))
+    placed = members.join(groups.drop("hubs"), "group").select("id", "group", own.alias("low"))
+    hubs = groups.where("parts > 1").select("group", "parts", F.explode("hubs.id").alias("id")).where("id is not null") \
+        .withColumn("low", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where(F.col("low") != own)
+    return placed.unionByName(hubs.drop("parts")).withColumn("high", F.col("low"))
+
+
+def _second_meetings(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of blocks for members outside their group's largest component: they
+    meet each other and, block by block, that component."""
+    linked = members.join(components, F.col("id") == F.col("node"), "left") \
+        .select("id", "group", "weight", F.coalesce("component", "id").alias("component")).checkpoint()
+    main = linked.groupBy("group", "component").agg(F.sum("weight").alias("weight")) \
+        .groupBy("group").agg(F.max(F.struct("weight", "component"))["component"].alias("main")).checkpoint()
+    sided = linked.join(main, "group").withColumn("apart", F.col("component") != F.col("main"))
+    parts = sided.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("apart"), F.col("weight")))).alias("few"),
+        F.ceil(F.sum(F.when(~F.col("apart"), F.col("weight")))).alias("most"),
+    ).where("few > 0").checkpoint()
+    own = F.when(F.col("apart"), F.pmod(F.xxhash64("id"), F.col("few"))).otherwise(F.col("few") + F.pmod(F.xxhash64("id"), F.col("most")))
+    others = F.when(F.col("apart"), F.col("few") + F.col("most")).otherwise(F.col("few"))
+    return sided.join(parts, "group") \
+        .select("id", "group", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("other")) \
+        .select("id", "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def near_copy_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -134,29 +180,26 @@ def near_copy_groups(
     ).checkpoint()
 
     sets = signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands")
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+        F.greatest(F.lit(1 / BLOCK_DOCS), F.first("n_shingles") / BLOCK_SHINGLES).alias("weight"),
     ).where("id is not null").checkpoint()
-    banded = sets.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")) \
-        .where("first_id < last_id").select("band", "first_id").checkpoint()
-    candidates = connected_components(
-        banded.join(buckets, "band").select(F.col("id").alias("a"), F.col("first_id").alias("b"))
-    ).withColumnRenamed("component", "group").checkpoint()
-
-    sizes = candidates.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("blocks")).checkpoint()
-    packs = 1 + candidates.count() // BLOCK_DOCS * 4
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = (
-        candidates.join(sizes, "group")
-        .select("node", "group", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select(
-            F.col("node").alias("id"), "group", F.pmod(F.xxhash64("group"), F.lit(packs)).alias("pack"),
-            F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        )
-    )
-    links = texts.join(placed, "id").groupBy("pack", "low", "high") \
-        .applyInPandas(_confirm(shingle_words, percent), "a long, b long")
-    components = connected_components(links).checkpoint()
+    members = _candidate_groups(sets)
+    packs = 1 + 4 * int(members.agg(F.sum("weight")).first()[0] or 0)
+
+    def confirmed(placed: DataFrame) -> DataFrame:
+        pack = F.pmod(F.xxhash64("group"), F.lit(packs)).alias("pack")
+        return texts.join(placed.select("id", "group", pack, "low", "high"), "id").groupBy("pack", "low", "high") \
+            .applyInPandas(_confirm(shingle_words, percent), "a long, b long")
+
+    groups = members.groupBy("group").agg(
+        F.ceil(F.sum("weight")).alias("parts"),
+        F.array(*[F.max(F.when(F.pmod(F.xxhash64("id"), F.lit(HUBS)) == i, F.struct("crowd", "id"))) for i in range(HUBS)]).alias("hubs"),
+    ).checkpoint()
+    components = connected_components(confirmed(_first_meetings(members, groups))).checkpoint()
+    apart = _second_meetings(members.join(groups.where("parts > 1").select("group"), "group"), components).checkpoint()
+    if not apart.isEmpty():
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known.unionByName(confirmed(apart))).checkpoint()
 
     # Only sets with copies or links need a lookup; all other rows stand alone.
     moved = (
