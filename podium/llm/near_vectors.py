@@ -23,7 +23,8 @@ from podium.session import checkpoint_dir
 
 #: Vectors that the codebooks are fitted on at most; all vectors are indexed.
 SAMPLE_VECTORS = 20_000
-CELL_VECTORS, BLOCK_VECTORS = 1000, 1000
+#: Vectors of the largest label that a cell holds on average, and that a block holds.
+CELL_VECTORS, BLOCK_VECTORS = 500, 1000
 RECALL = 0.9999
 
 
@@ -117,8 +118,10 @@ def near_vector_groups(
     distinct = own.where(usable).groupBy("label", "v").agg(F.min("id").alias("id"), F.count("*").alias("copies")) \
         .withColumn("n", F.size("v")).checkpoint()
     links = None
-    for n, count in sorted((r["n"], r["count"]) for r in distinct.groupBy("n").count().collect()):
-        found = _links_of_length(distinct.where(F.col("n") == n), count, cosine, recall)
+    sizes = distinct.groupBy("n", "label").count().groupBy("n").agg(F.sum("count").alias("all"), F.max("count").alias("largest"))
+    for n, count, largest in sorted(map(tuple, sizes.collect())):
+        words = int(np.clip(np.ceil(np.sqrt(largest / CELL_VECTORS)), 2, 256))
+        found = _links_of_length(distinct.where(F.col("n") == n), count, words, cosine, recall)
         links = found if links is None else links.unionByName(found)
     if links is None:
         links = vectors.sparkSession.createDataFrame([], "id long, links long, to long")
@@ -138,12 +141,12 @@ def near_vector_groups(
         F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _links_of_length(distinct: DataFrame, count: int, cosine: float, recall: float) -> DataFrame:
-    """Link counts and spanning links among distinct vectors of one length."""
+def _links_of_length(distinct: DataFrame, count: int, words: int, cosine: float, recall: float) -> DataFrame:
+    """Link counts and spanning links among ``count`` distinct vectors of one
+    length, through codebooks of ``words`` words."""
     share = 1 + count // SAMPLE_VECTORS
     sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("v").toArrow()["v"].to_pylist() \
         or distinct.select("v").limit(1).toArrow()["v"].to_pylist()
-    words = int(np.clip(np.sqrt(count / CELL_VECTORS), 1, 256))
     index = distinct.sparkSession.sparkContext.broadcast(MultiIndex.fit(_unit(sample), words, cosine, recall))
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -49,7 +49,7 @@ def test_top_k_matches_a_full_scan(spark, monkeypatch):
 
 
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
+    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 10)
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 16)
     docs = spark.createDataFrame(vectors(), VECTORS).withColumns({"copies": F.lit(1), "cell": F.lit(1)})
     found = {r["vec_id"]: r for r in near_vectors.near_vector_groups(docs).collect()}
