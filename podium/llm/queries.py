@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import (
-    mixing, near_copies, near_vectors, packing, token_counts, token_store, toxicity, url_filter, vector_search, warc,
+    language_id, mixing, near_copies, near_vectors, packing, phrases, token_counts, token_store, toxicity, url_filter, vector_search, warc,
 )
 from podium.llm.text import word_count
 from podium.session import run_folder
@@ -85,3 +85,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules, and a classifier where none fits, let through."""
     return url_filter.filter_urls(_table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language over all documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, judged on a quarter that is never trained on."""
+    docs = _table(spark, folder, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit_languages(docs, train_rows=~apart)
+    return language_id.identify_languages(docs.select("doc_id", "text"), model) \
+        .select("doc_id", apart.alias("held_out"), "lang_pred", "score", "trusted")
