@@ -153,7 +153,9 @@ def mix_documents(
     takes only some of its blocks, the text holds just those words, in order and
     with the space after them. Documents without words are not part of a mix.
     """
-    placed, targets = _placed(docs, id_col, text_col, source_col, weights)
+    used = (id_col, text_col, source_col)
+    others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used])  # whatever their names are
+    placed, targets = _placed(docs.select(*used, others.alias("_others")), *used, weights)
     ranges = _taken(placed, targets, block_words).groupBy(*_ROW, "_pass").agg(
         F.sort_array(F.collect_list(F.struct("_first", "_length"))).alias("_ranges"), F.sum("_length").alias("_words"))
     space = WORD_PATTERN.replace("[^", "[").removesuffix("+")
@@ -162,4 +164,4 @@ def mix_documents(
         "_ranges", lambda r: F.slice(F.col("_split"), (r["_first"] + 1).cast("int"), r["_length"].cast("int")))), "")
     mixed = placed.join(ranges, _ROW).withColumn("_split", F.when(F.col("_words") < F.col("_size"), words))
     text = F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col(text_col))
-    return mixed.withColumn(text_col, text).select(*docs.columns)
+    return mixed.withColumn(text_col, text).select(*[c if c in used else F.col("_others")[c].alias(c) for c in docs.columns])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components, spanning_links
 from podium.llm.text import word_hashes
-from podium.session import checkpoint_dir
+from podium.session import checkpoint_dir, run_folder
 
 #: A pair at similarity 0.8 shares none of 32 bands of 6 values with a chance of 6 in 100,000.
 BANDS, BAND_VALUES = 32, 6
@@ -214,7 +214,12 @@ def near_copy_groups(
     )
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep one document of every group of near copies, with all its columns."""
-    dropped = near_copy_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+def drop_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Keep one row of every group of near copies, the first in the table, with all
+    its columns. Rows are told apart by their place, not by an id, so rows that
+    share an id or have none stand for themselves."""
+    stored = run_folder(docs.sparkSession, "near_copies")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("own")).write.parquet(stored)
+    rows = docs.sparkSession.read.parquet(stored)
+    dropped = near_copy_groups(rows.select("row", F.col("own")[text_col].alias("text")), "row").where(~F.col("kept"))
+    return rows.join(dropped.select("row"), "row", "left_anti").select("own.*")
