@@ -23,7 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier, trained on ``labels``, accepts."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = fit_toxicity(docs, labels, train_rows=~held_out("id"))
-    return score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("own"), "text")  # their own columns may be named as the score is
+    return score_toxicity(rows, model).where("predicted = 0").select("own.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
