@@ -7,14 +7,16 @@ proposed. No unproposed phrase can be frequent unless part of the border is, so
 the result is complete when the border holds none. Otherwise the frequent border
 phrases are proposed too, and a further pass counts the border that they add.
 
-Proposed phrases travel to the tasks as bits at their hashes, in a filter of fixed
-size. A phrase that shares another's bit is counted without need, never missed.
+The border is counted by hash, which is small to shuffle and can only count too
+much. A last pass spells out the phrases that reached the threshold and counts them
+exactly. Sets of phrases travel to the tasks as bits at their hashes, in a filter of
+fixed size. A phrase that shares another's bit is counted without need, never missed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,39 +72,36 @@ def _bit(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
 
 
 def count_window(
-    words: np.ndarray, names: list, longest: int, now: np.ndarray | None, before: np.ndarray | None, first_pass: bool,
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    words: np.ndarray, names: list, longest: int, now: np.ndarray | None, before: np.ndarray | None,
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Count the phrases that start in ``words``, apart from its last ``longest - 1``.
 
     A phrase counts when its two longest parts have their bits in ``now``, and so
-    have all their own parts. After the first pass, those that counted with
-    ``before`` are left out. Yields per length: the length, and for each phrase
-    where it starts, its hash and its count.
+    have all their own parts. Yields per length: the length, and for each phrase
+    where it starts, its hash, its count, whether its own bit is in ``now``, and
+    whether it also counts with ``before``.
     """
     size = len(words) - longest + 1
     hashes = np.array([0] + [xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in names], np.uint64)
     counts = np.bincount(words[:size], minlength=len(hashes))
     first = np.zeros(len(hashes), np.int64)
     first[words[:size][::-1]] = np.arange(size)[::-1]
-    if first_pass:
-        seen = 1 + np.flatnonzero(counts[1:])
-        yield 1, first[seen], hashes[seen], counts[seen]
-    open_, old = _bit(now, hashes), _bit(before, hashes) & (not first_pass)
+    open_, old = _bit(now, hashes), _bit(before, hashes) & (before is not None)
     open_[0] = old[0] = False
+    seen = 1 + np.flatnonzero(counts[1:])
+    yield 1, first[seen], hashes[seen], counts[seen], open_[seen], np.full(len(seen), before is not None)
     phrase, of_phrase, live, was_live = words, hashes, open_[words], old[words]
     for length in range(2, longest + 1):
         at = np.flatnonzero(live[:-1] & live[1:])
         last = words[at + length - 1]
-        _, start, number, n = np.unique(phrase[at] * (len(names) + 1) + last, return_index=True, return_inverse=True, return_counts=True)
+        _, start, number = np.unique(phrase[at] * (len(names) + 1) + last, return_index=True, return_inverse=True)
         if not len(start):
             return
-        counted = at < size
-        n = np.bincount(number[counted], minlength=len(start))
+        n = np.bincount(number[at < size], minlength=len(start))
         own = (of_phrase[phrase[at[start]]] ^ (hashes[last[start]] >> np.uint64(7))) * _SPREAD + hashes[last[start]]
         known = (was_live[:-1] & was_live[1:])[at[start]]
-        new = ~known & (n > 0)
-        yield length, at[start][new], own[new], n[new]
         open_, old = _bit(now, own), _bit(before, own) & known
+        yield length, at[start][n > 0], own[n > 0], n[n > 0], open_[n > 0], known[n > 0]
         longer = np.zeros(len(live) - 1, np.int64)
         longer[at] = number
         live, was_live = np.zeros(len(longer), bool), np.zeros(len(longer), bool)
@@ -110,37 +109,15 @@ def count_window(
         phrase, of_phrase = longer, own
 
 
-def _counter(longest: int, now, before, first_pass: bool, with_text: bool):
-    """Counts of a task's phrases as Arrow rows ``lang, phrase, size, hash, n``.
-    ``size`` 0 is the number of all words. Only hashes are filled in unless ``with_text``."""
-    def rows(stream: np.ndarray, names: list) -> Iterator[pa.RecordBatch]:
-        if first_pass and with_text:
-            of_word = np.bincount(stream[:len(stream) - longest + 1], minlength=len(names) + 1)
-            totals: dict = {}
-            for (lang, _), n in zip(names, of_word[1:].tolist(), strict=True):
-                totals[lang] = totals.get(lang, 0) + n
-            yield batch(list(totals), [b""] * len(totals), 0, np.zeros(len(totals), np.uint64), list(totals.values()))
-        bits, old = (None if x is None else x.value for x in (now, before))
-        for size, starts, hashes, n in count_window(stream, names, longest, bits, old, first_pass):
-            for at in range(0, len(starts), 100_000):
-                part = slice(at, at + 100_000)
-                langs = texts = None
-                if with_text:
-                    parts = [[names[i - 1] for i in stream[starts[part] + k].tolist()] for k in range(size)]
-                    langs, texts = [x[0] for x in parts[0]], [b" ".join([x[1] for x in p]) for p in zip(*parts, strict=True)]
-                yield batch(langs, texts, size, hashes[part], n[part])
-
-    def batch(langs, texts, size, hashes, n) -> pa.RecordBatch:
-        key = [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.full(len(hashes), size, np.int32))] if with_text else []
-        names = ["lang", "phrase", "size", "hash", "n"] if with_text else ["hash", "n"]
-        return pa.RecordBatch.from_arrays([*key, pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())], names)
-
+def _windows(longest: int, count: Callable[[np.ndarray, list], Iterator[pa.RecordBatch]]):
+    """Hand a task's texts to ``count`` as windows of word numbers, which share the
+    ``longest - 1`` words between them, with the ``(lang, word)`` of each number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: list = []
         numbers: dict = {}
         waiting, n = [], 0
-        for rows_in in batches:
-            for lang, text in zip(rows_in.column("lang"), rows_in.column("text"), strict=True):
+        for rows in batches:
+            for lang, text in zip(rows.column("lang"), rows.column("text"), strict=True):
                 lang = lang.as_py()
                 for words in word_lists(text.as_py()):
                     if lang not in numbers:
@@ -150,7 +127,7 @@ def _counter(longest: int, now, before, first_pass: bool, with_text: bool):
                     n += len(waiting[-1])
                     if n >= WINDOW_WORDS:
                         stream = np.concatenate(waiting)
-                        yield from rows(stream, names)
+                        yield from count(stream, names)
                         # The last words start phrases of the next window, which numbers its words anew.
                         rest = [names[i - 1] if i else None for i in stream[1 - longest:].tolist()]
                         names = []
@@ -158,10 +135,43 @@ def _counter(longest: int, now, before, first_pass: bool, with_text: bool):
                         waiting = [np.array([numbers[r[0]][r[1]] if r else 0 for r in rest], np.int64)]
                         n = len(rest)
         if n:
-            yield from rows(np.concatenate([*waiting, np.zeros(longest - 1, np.int64)]), names)
+            yield from count(np.concatenate([*waiting, np.zeros(longest - 1, np.int64)]), names)
     return run
 
 
+def _border_counts(texts: DataFrame, longest: int, now=None, before=None) -> DataFrame:
+    """``hash, n`` of all phrases that count with ``now`` and didn't with ``before``.
+    The last three bits of a hash hold the number of words less one."""
+    def count(words: np.ndarray, names: list) -> Iterator[pa.RecordBatch]:
+        for size, _, hashes, n, _, known in count_window(words, names, longest, now and now.value, before and before.value):
+            marked = (hashes[~known] & ~np.uint64(7) | np.uint64(size - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(marked), pa.array(n[~known])], ["hash", "n"])
+    return texts.mapInArrow(_windows(longest, count), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _spelt_counts(texts: DataFrame, longest: int, wanted) -> DataFrame:
+    """``lang, phrase, size, n`` of all phrases with a bit in ``wanted``, and the
+    number of all words as the phrase of size 0."""
+    def batch(langs: list, texts: list, size: int, n) -> pa.RecordBatch:
+        columns = [pa.array(langs, pa.string()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array([size] * len(langs), pa.int32()), pa.array(n, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "n"])
+
+    def count(words: np.ndarray, names: list) -> Iterator[pa.RecordBatch]:
+        totals: dict = {}
+        for (lang, _), n in zip(names, np.bincount(words[:len(words) - longest + 1], minlength=len(names) + 1)[1:].tolist(), strict=True):
+            totals[lang] = totals.get(lang, 0) + n
+        yield batch(list(totals), [b""] * len(totals), 0, list(totals.values()))
+        for size, starts, _, n, open_, _ in count_window(words, names, longest, wanted.value, None):
+            starts, n = starts[open_], n[open_]
+            for at in range(0, len(starts), 100_000):
+                parts = [[names[i - 1] for i in words[starts[at:at + 100_000] + k].tolist()] for k in range(size)]
+                spelt = [b" ".join([word for _, word in p]) for p in zip(*parts, strict=True)]
+                yield batch([lang for lang, _ in parts[0]], spelt, size, n[at:at + 100_000])
+
+    return texts.mapInArrow(_windows(longest, count), "lang string, phrase string, size int, n long") \
+        .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
+
 def _filter_of(hashes: DataFrame) -> np.ndarray:
     """The filter with the bits of all ``hash`` values: at most 16 MB, in rows of 4 KB."""
     at = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
@@ -185,21 +195,22 @@ def frequent_phrases(
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
+    if not 1 < longest <= 8:
+        raise ValueError("phrases have 2 to 8 words at most")
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     likely = max(1, int(share * least / 3))
-    proposed = texts.sample(share, seed=3).mapInArrow(_counter(longest - 1, None, None, True, False), "hash long, n long")
-    now = _filter_of(proposed.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= likely))
-    before, known = None, None
+    proposed = _filter_of(_border_counts(texts.sample(share, seed=3), longest - 1).where(F.col("n") >= likely))
+    frequent, before = np.zeros_like(proposed), None
     while True:
-        bits = [None if x is None else spark.sparkContext.broadcast(x) for x in (now, before)]
-        counted = texts.mapInArrow(_counter(longest, *bits, before is None, True), "lang string, phrase string, size int, hash long, n long")
-        frequent = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"), F.first("hash").alias("hash")) \
-            .where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
-        known = frequent if known is None else known.unionByName(frequent)
-        wanted = now | _filter_of(frequent.where(F.col("size").between(1, longest - 1)))
-        if np.array_equal(wanted, now):
-            return known.drop("hash")
-        before, now = now, wanted
+        now = spark.sparkContext.broadcast(proposed)
+        found = _border_counts(texts, longest, now, before).where(F.col("n") >= least).select("hash").checkpoint()
+        with_parts = _filter_of(found.where(F.col("hash").bitwiseAND(F.lit(7)) < longest - 1))
+        frequent |= with_parts | _filter_of(found)
+        if not (with_parts & ~proposed).any():
+            break
+        proposed, before = proposed | with_parts, now
+    counted = _spelt_counts(texts, longest, spark.sparkContext.broadcast(frequent))
+    return counted.where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
 
 
 def _words(first: int | Column, n: Column | int) -> Column:
