@@ -53,7 +53,7 @@ def exact_ratio_rounded(num: str | Column, den: str | Column, digits: int) -> Co
     n = _col(num).cast("decimal(20,0)")
     d = _col(den).cast("decimal(20,0)")
     quotient = F.try_divide(n, F.when(d != 0, d))
-    return F.round(quotient, digits).cast("double")
+    return round_to(quotient, digits).cast("double")
 
 
 def divide_or_default(num: str | Column, den: str | Column, default: float = 0.0) -> Column:

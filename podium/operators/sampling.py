@@ -7,7 +7,9 @@ partitioning, and ``orderBy().limit(n)`` keeps at most n rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,3 +33,14 @@ def inject_nulls(df: DataFrame, key: str, column: str, n: int, seed: int) -> Dat
     marked = df.join(F.broadcast(picked), key, "left")
     blanked = F.when(F.col("_picked"), F.lit(None).cast(df.schema[column].dataType)).otherwise(F.col(column))
     return marked.withColumn(column, blanked).select(*df.columns)
+
+
+def sample_per_group(df: DataFrame, groups: Sequence[str], key: str, n: int, seed: int) -> DataFrame:
+    """Exactly ``n`` rows of every group, or all if it has fewer; ``key`` is unique.
+
+    The rows with the lowest hashes of seed and key are drawn, so each is equally
+    likely and the draw doesn't depend on how the data is divided. Every task keeps
+    at most ``n`` rows of a group before the shuffle, so no large group is gathered.
+    """
+    by_score = Window.partitionBy(*groups).orderBy(F.xxhash64(F.lit(seed), F.col(key)), key)
+    return df.withColumn("_place", F.row_number().over(by_score)).where(F.col("_place") <= n).drop("_place")

@@ -7,10 +7,14 @@ a report on one edition reads one folder.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.functions.arithmetic import GAMES_YEAR, divide_or_default, row_total
+from podium.functions.arithmetic import GAMES_YEAR, divide_or_default, ratio_or_null, row_total
 from podium.functions.text import folded
 from podium.operators.dedupe import dedupe_by_key
 from podium.sources.schemas import EVENT_RESULTS
@@ -107,3 +111,69 @@ def participation_trends(results: DataFrame) -> DataFrame:
     ).withColumn("female_participation", divide_or_default("female", "participants"))
     held = Window.partitionBy("discipline").orderBy("games_year")
     return sums.withColumn("change", F.col("female_participation") - F.lag("female_participation").over(held))
+
+
+def medal_streaks(results: DataFrame) -> DataFrame:
+    """The longest run of editions in which a country won a medal in a discipline.
+
+    Editions without the discipline do not break a run. Of equally long runs the
+    latest counts. The windows hold one row per edition and country of a discipline.
+    """
+    held = results.where("games_year is not null").groupBy("discipline", "country_code", "games_year").agg(F.count("medal").alias("medals")) \
+        .withColumn("edition", F.dense_rank().over(Window.partitionBy("discipline").orderBy("games_year")))
+    own = Window.partitionBy("discipline", "country_code").orderBy("games_year")
+    # Within a run, the edition's number and the country's count of medal editions rise together.
+    runs = held.where("medals > 0").withColumn("run", F.col("edition") - F.row_number().over(own)).groupBy("discipline", "country_code", "run") \
+        .agg(F.count(F.lit(1)).alias("editions"), F.min("games_year").alias("first_year"), F.max("games_year").alias("last_year"))
+    best = F.max(F.struct("editions", "last_year", "first_year")).alias("best")
+    return runs.groupBy("discipline", "country_code").agg(best).select("discipline", "country_code", "best.editions", "best.first_year", "best.last_year")
+
+
+def host_nation_medals(results: DataFrame, editions: DataFrame) -> DataFrame:
+    """Each host's share of the medals at home and in the editions it did not host."""
+    hosts = editions.where("host_code is not null").select("games_year", "host_code").distinct()
+    won = results.where("games_year is not null").groupBy("games_year", "country_code").agg(F.count("medal").alias("medals"))
+    # One row per edition and country from here on.
+    won = won.withColumn("all_medals", F.sum("medals").over(Window.partitionBy("games_year"))).withColumnRenamed("country_code", "host_code")
+    away = won.join(hosts, ["games_year", "host_code"], "left_anti").groupBy("host_code") \
+        .agg(F.sum("medals").alias("away_medals"), F.sum("all_medals").alias("away_all"))
+    in_all = won.groupBy("games_year").agg(F.first("all_medals").alias("home_all"))
+    home = hosts.join(won.select("games_year", "host_code", F.col("medals").alias("home_medals")), ["games_year", "host_code"], "left")
+    shares = home.join(in_all, "games_year", "left").join(away, "host_code", "left") \
+        .fillna(0, ["home_medals", "away_medals"]).withColumns({
+            "home_share": ratio_or_null("home_medals", "home_all"), "away_share": ratio_or_null("away_medals", "away_all")})
+    return shares.select("games_year", "host_code", "home_medals", "home_share", "away_medals", "away_share",
+                         (F.col("home_share") - F.col("away_share")).alias("home_advantage"))
+
+
+#: A country needs this many medals for an interval, which rests on so many draws.
+INTERVAL_MEDALS, INTERVAL_DRAWS = 50, 20_000
+
+
+def medal_rate_intervals(results: DataFrame, seed: int = 42) -> DataFrame:
+    """Medals per athlete sent, with the interval that chance explains in 95 % of cases.
+
+    A country's entries are drawn again at random, with replacement. Entries of equal
+    size and success are alike, so a draw needs only how many there are of each kind:
+    rows are counted first, and a country's draws cost the same whatever its size.
+    The draws follow from the seed and the code. Entries without both counts of
+    athletes are left out; countries with few medals get no interval.
+    """
+    kinds = results.withColumn("size", row_total("female", "male")).where("size is not null") \
+        .groupBy("country_code", "size", F.col("medal").isNotNull().alias("won")).agg(F.count(F.lit(1)).alias("n"))
+
+    def interval(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values(["size", "won"])
+        code, n, size = own["country_code"].iloc[0], own["n"].to_numpy(), own["size"].to_numpy(np.int64)
+        won = own["won"].to_numpy(np.int64)
+        medals, participants, low, high = int(n @ won), int(n @ size), None, None
+        if medals >= INTERVAL_MEDALS and participants:
+            rng = np.random.default_rng([seed, zlib.crc32((code or "").encode()), code is None])
+            drawn = rng.multinomial(n.sum(), n / n.sum(), INTERVAL_DRAWS)
+            sent = drawn @ size
+            low, high = np.quantile((drawn @ won)[sent > 0] / sent[sent > 0], [0.025, 0.975])
+        return pd.DataFrame([(code, medals, participants, medals / participants if participants else None, low, high)],
+                            columns=["country_code", "medals", "participants", "medal_rate", "low", "high"])
+
+    return kinds.groupBy("country_code").applyInPandas(
+        interval, "country_code string, medals long, participants long, medal_rate double, low double, high double")

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what each query returns, over the raw tables.
 
 The raw tables are registered as views under their own names (athletes,
-coaches, teams, entries_gender, medals, event_results). Every statement is self-contained
+coaches, teams, entries_gender, medals, event_results, result_athletes, editions). Every statement is self-contained
 and is written from the definitions of the queries, independently of the
 Spark plans, so comparing the two checks the plans. DuckDB differs from
 Spark in a few places that the statements spell out:
@@ -654,6 +654,101 @@ SELECT *, female_participation - (
 FROM shares s
 """
 
+# The athletes of every entry, each once.
+_COMPETED = _RESULTS.strip() + """,
+competed AS (
+    SELECT DISTINCT a.athlete_id, r.* FROM result_athletes a JOIN results r ON r.result_id = a.result_id WHERE a.athlete_id IS NOT NULL
+)
+"""
+MEDAL_STREAKS = f"""WITH {_RESULTS.strip()},
+held AS (
+    SELECT discipline, games_year, row_number() OVER (PARTITION BY discipline ORDER BY games_year) AS edition
+    FROM (SELECT DISTINCT discipline, games_year FROM results WHERE games_year IS NOT NULL)
+),
+won AS (
+    SELECT DISTINCT r.discipline, country_code, r.games_year, edition FROM results r
+    JOIN held h ON h.discipline IS NOT DISTINCT FROM r.discipline AND h.games_year = r.games_year WHERE medal IS NOT NULL
+),
+runs AS (
+    SELECT f.discipline, f.country_code, f.games_year AS first_year, t.games_year AS last_year, t.edition - f.edition + 1 AS editions
+    FROM won f JOIN won t ON f.discipline IS NOT DISTINCT FROM t.discipline AND f.country_code IS NOT DISTINCT FROM t.country_code
+        AND f.edition <= t.edition
+    WHERE t.edition - f.edition + 1 = (
+        SELECT count(*) FROM won m WHERE m.discipline IS NOT DISTINCT FROM f.discipline
+            AND m.country_code IS NOT DISTINCT FROM f.country_code AND m.edition BETWEEN f.edition AND t.edition)
+)
+SELECT discipline, country_code, editions, first_year, last_year FROM runs
+QUALIFY row_number() OVER (PARTITION BY discipline, country_code ORDER BY editions DESC, last_year DESC) = 1
+"""
+HOST_NATION_MEDALS = f"""WITH {_RESULTS.strip()},
+hosts AS (SELECT DISTINCT * FROM editions WHERE host_code IS NOT NULL),
+away AS (
+    SELECT DISTINCT h.host_code, r.games_year FROM hosts h JOIN results r ON r.country_code = h.host_code
+    WHERE r.games_year IS NOT NULL AND (r.games_year, h.host_code) NOT IN (SELECT (games_year, host_code) FROM hosts)
+),
+counts AS (
+    SELECT h.games_year, h.host_code,
+        (SELECT count(medal) FROM results r WHERE r.games_year = h.games_year AND r.country_code = h.host_code) AS home_medals,
+        (SELECT count(medal) FROM results r WHERE r.games_year = h.games_year) AS home_all,
+        (SELECT count(medal) FROM results r JOIN away a ON a.games_year = r.games_year AND a.host_code = h.host_code
+         WHERE r.country_code = h.host_code) AS away_medals,
+        (SELECT count(medal) FROM results r JOIN away a ON a.games_year = r.games_year AND a.host_code = h.host_code) AS away_all
+    FROM hosts h
+)
+SELECT games_year, host_code, home_medals, home_medals / nullif(home_all, 0)::DOUBLE AS home_share,
+       away_medals, away_medals / nullif(away_all, 0)::DOUBLE AS away_share, home_share - away_share AS home_advantage
+FROM counts
+"""
+REPEATED_MEDALLISTS = "WITH " + (FACTS_CTE + "," + _COMPETED).strip() + """
+SELECT c.athlete_id, any_value(d.name) AS name, count(*) FILTER (medal = 'Gold') AS gold, count(*) FILTER (medal = 'Silver') AS silver,
+       count(*) FILTER (medal = 'Bronze') AS bronze, count(*) AS total_medals, count(DISTINCT games_year) AS medal_editions,
+       min(games_year) AS first_year, max(games_year) AS last_year
+FROM competed c LEFT JOIN dim_athlete d ON d.athlete_id = c.athlete_id WHERE medal IS NOT NULL GROUP BY c.athlete_id
+"""
+GAMES_MEASURE_CUBE = f"""WITH {_COMPETED},
+entries AS (
+    SELECT games_year, discipline, country_code, GROUPING(games_year, discipline, country_code) AS g, count(*) AS entries,
+        count(medal) AS total_medals, count(*) FILTER (medal = 'Gold') AS total_gold,
+        CAST(sum(female) AS BIGINT) AS female, CAST(sum(female + male) AS BIGINT) AS participants
+    FROM results GROUP BY CUBE (games_year, discipline, country_code)
+),
+athletes AS (
+    SELECT games_year, discipline, country_code, GROUPING(games_year, discipline, country_code) AS g, count(DISTINCT athlete_id) AS athletes
+    FROM competed GROUP BY CUBE (games_year, discipline, country_code)
+)
+SELECT concat_ws(',', CASE WHEN e.g & 4 = 0 THEN 'games_year' END, CASE WHEN e.g & 2 = 0 THEN 'discipline' END,
+                 CASE WHEN e.g & 1 = 0 THEN 'country_code' END) AS grain,
+    e.games_year, e.discipline, e.country_code, entries, total_medals, total_gold, coalesce(athletes, 0) AS athletes,
+    {_ratio_or_zero('total_medals', 'athletes')} AS medals_per_athlete, {_ratio_or_zero('female', 'participants')} AS female_participation
+FROM entries e LEFT JOIN athletes a ON a.g = e.g AND a.games_year IS NOT DISTINCT FROM e.games_year
+    AND a.discipline IS NOT DISTINCT FROM e.discipline AND a.country_code IS NOT DISTINCT FROM e.country_code
+WHERE entries > 0
+"""
+ATHLETE_RETENTION = f"""WITH {_COMPETED},
+seen AS (
+    SELECT DISTINCT athlete_id, games_year, min(games_year) OVER (PARTITION BY athlete_id) AS debut_year
+    FROM competed WHERE games_year IS NOT NULL
+),
+debuts AS (SELECT debut_year, count(DISTINCT athlete_id) AS debut_athletes FROM seen GROUP BY debut_year),
+held AS (SELECT DISTINCT games_year FROM results WHERE games_year IS NOT NULL)
+SELECT d.debut_year, h.games_year, debut_athletes, count(s.athlete_id) AS athletes, count(s.athlete_id) / debut_athletes::DOUBLE AS retention
+FROM debuts d JOIN held h ON h.games_year >= d.debut_year
+LEFT JOIN seen s ON s.debut_year = d.debut_year AND s.games_year = h.games_year
+GROUP BY d.debut_year, h.games_year, debut_athletes
+"""
+COMPETITORS_BY_SELECTION = f"""WITH {_COMPETED},
+chosen AS (
+    SELECT 'host' AS name, athlete_id FROM competed WHERE country_code = 'ARV'
+    UNION SELECT 'recent', athlete_id FROM competed WHERE games_year IN (2017, 2021)
+    UNION SELECT 'water', athlete_id FROM competed WHERE discipline IN ('Swimming', 'Diving', 'Water Polo')
+),
+names AS (SELECT unnest(['host', 'recent', 'water']) AS name)
+SELECT a.name AS selection_a, b.name AS selection_b,
+    (SELECT count(DISTINCT athlete_id) FROM chosen WHERE name IN (a.name, b.name)) AS in_either,
+    (SELECT count(*) FROM (SELECT athlete_id FROM chosen WHERE name = a.name INTERSECT SELECT athlete_id FROM chosen WHERE name = b.name)) AS in_both
+FROM names a JOIN names b ON a.name <= b.name
+"""
+
 AGE_BY_COUNTRY_AND_GENDER = _with("""
 SELECT country_code, CASE lower(trim(gender, ' ')) WHEN 'female' THEN 'Female' WHEN 'male' THEN 'Male' ELSE 'Other' END AS gender,
        count(*) AS athletes, avg(age_at_games) AS avg_age,
@@ -796,4 +891,10 @@ EXPECTED_SQL: dict[str, str] = {
     "medals_by_discipline": MEDALS_BY_DISCIPLINE,
     "participation_trends": PARTICIPATION_TRENDS,
     "stream_medal_standings": STREAM_MEDAL_STANDINGS,
+    "medal_streaks": MEDAL_STREAKS,
+    "host_nation_medals": HOST_NATION_MEDALS,
+    "repeated_medallists": REPEATED_MEDALLISTS,
+    "games_measure_cube": GAMES_MEASURE_CUBE,
+    "athlete_retention": ATHLETE_RETENTION,
+    "competitors_by_selection": COMPETITORS_BY_SELECTION,
 }

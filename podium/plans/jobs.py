@@ -11,10 +11,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.plans import analytics, checks, cleaning, dashboard, editions, estimates, measures, pipeline, reconciliation
+from podium.plans import (
+    analytics, checks, cleaning, competitors, dashboard, editions, estimates, matching, measures, pipeline, reconciliation,
+)
 from podium.plans.incremental import merge_batches, target_dim_athlete
 from podium.plans.model import RawGames
 from podium.operators import sampling
+from podium.operators.dependencies import column_rules as find_column_rules
 from podium.session import run_folder
 from podium.sources.raw import read_raw, read_raw_tables
 
@@ -22,6 +25,14 @@ from podium.sources.raw import read_raw, read_raw_tables
 SAMPLE_ROWS_DUPLICATED = 1000
 SAMPLE_ROWS_BLANKED = 500
 SAMPLE_SEED = 42
+# Athletes drawn per country for checks by hand.
+SAMPLE_PER_COUNTRY = 25
+# Selections that the competitor report compares.
+REPORT_SELECTIONS = {
+    "host": competitors.Selection(country_codes=["ARV"]),
+    "recent": competitors.Selection(games_years=[2017, 2021]),
+    "water": competitors.Selection(disciplines=["Swimming", "Diving", "Water Polo"]),
+}
 # When the tables of the 2021 games were last curated.
 CURATED_AT = datetime(2021, 8, 8, 23, 30, tzinfo=timezone.utc)
 
@@ -250,6 +261,47 @@ def participation_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
     return editions.participation_trends(_results(spark, raw_dir))
 
 
+def medal_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.medal_streaks(_results(spark, raw_dir))
+
+
+def host_nation_medals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.host_nation_medals(_results(spark, raw_dir), read_raw(spark, raw_dir, "editions"))
+
+
+def medal_rate_intervals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return editions.medal_rate_intervals(_results(spark, raw_dir))
+
+
+# Athletes of all editions ----------------------------------------------------------------
+
+def repeated_medallists(spark: SparkSession, raw_dir: str) -> DataFrame:
+    listed = read_raw(spark, raw_dir, "result_athletes")
+    return competitors.repeated_medallists(_results(spark, raw_dir), listed, _games(spark, raw_dir).model.dim_athlete)
+
+
+def games_measure_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return competitors.games_measure_cube(_results(spark, raw_dir), read_raw(spark, raw_dir, "result_athletes"))
+
+
+def athlete_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return competitors.athlete_retention(_results(spark, raw_dir), read_raw(spark, raw_dir, "result_athletes"))
+
+
+def competitors_by_selection(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Index the athletes of all editions, then answer the selections from the index."""
+    index = run_folder(spark, "athlete_index")
+    competitors.store_athlete_index(_results(spark, raw_dir), read_raw(spark, raw_dir, "result_athletes"), index)
+    return competitors.competitors_by_selection(spark, index, REPORT_SELECTIONS)
+
+
+def athletes_ever_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the summaries of all editions and estimate from them."""
+    summaries = run_folder(spark, "athlete_summaries")
+    competitors.store_athlete_summaries(_results(spark, raw_dir), read_raw(spark, raw_dir, "result_athletes"), summaries)
+    return competitors.athletes_ever_by_country(spark, summaries)
+
+
 # Measures and relationships ----------------------------------------------------------
 
 def female_participation_overall(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -328,6 +380,16 @@ def medal_rank_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.medal_rank_comparison(_games(spark, raw_dir).medals)
 
 
+def match_medal_countries(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _games(spark, raw_dir).stage_athletes().model
+    return matching.match_medal_countries(m.fact_medals, m.fact_athlete_counts)
+
+
+def medal_efficiency_by_meant_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = _games(spark, raw_dir).stage_athletes().model
+    return matching.medal_efficiency_by_meant_country(m.fact_medals, m.fact_athlete_counts)
+
+
 # Reconciliations and profiles -----------------------------------------------------------
 
 def coaches_by_event(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -387,3 +449,13 @@ def inject_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
     athletes = _games(spark, raw_dir).model.dim_athlete
     return sampling.inject_nulls(athletes, "athlete_id", "birth_year", SAMPLE_ROWS_BLANKED, SAMPLE_SEED)
 
+
+def athlete_sample_by_country(spark: SparkSession, raw_dir: str) -> DataFrame:
+    athletes = _games(spark, raw_dir).model.dim_athlete
+    return sampling.sample_per_group(athletes, ["country_code"], "athlete_id", SAMPLE_PER_COUNTRY, SAMPLE_SEED)
+
+
+def column_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The smallest rules between columns that at least 90 % of a raw table's rows keep."""
+    rules = [(table, ",".join(left), right, share) for table, df in read_raw_tables(spark, raw_dir).items() for left, right, share in find_column_rules(df)]
+    return spark.createDataFrame(rules, "table_name string, determinant string, dependent string, breaking_share double")

@@ -59,12 +59,18 @@ def female_participation(model: GamesModel, by: Sequence[str] = ()) -> DataFrame
     return sums.withColumn("female_participation", divide_or_default("female", "participants"))
 
 
-def medals_per_athlete(model: GamesModel) -> DataFrame:
-    """All recomputed medals over all cleaned athletes, one row.
+def medals_per_athlete(model: GamesModel, by: Sequence[str] = ()) -> DataFrame:
+    """Recomputed medals over cleaned athletes, overall or ``by`` columns of both facts.
 
-    The two facts have different grains, so each is summed on its own; the
-    athlete total enters the medal row as a scalar subquery.
+    The two facts have different grains, so each is summed on its own. Overall, the
+    athlete total enters the medal row as a scalar subquery. With ``by``, a group
+    that only one fact has keeps its row: NULL for the other total, and a rate of 0
+    without athletes.
     """
+    if by:
+        both = total_medals(model, by).unionByName(total_athletes(model, by), allowMissingColumns=True)
+        sums = both.groupBy(*by).agg(F.sum("total_medals").alias("total_medals"), F.sum("total_athletes").alias("total_athletes"))
+        return sums.withColumn("medals_per_athlete", divide_or_default("total_medals", "total_athletes"))
     athletes = total_athletes(model).scalar()
     return total_medals(model).select(
         "total_medals", athletes.alias("total_athletes"),

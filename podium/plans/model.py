@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.functions.text import UNKNOWN_COUNTRY
+from podium.operators.dedupe import distinct_rows
 from podium.plans import cleaning
 from podium.session import checkpoint_dir
 from podium.sources.raw import read_raw
@@ -28,7 +29,7 @@ PLACEHOLDER_COUNTRIES = (UNKNOWN_COUNTRY, "")
 
 def dim_country(athletes: DataFrame) -> DataFrame:
     """Every distinct (country_code, country) pair of cleaned athletes."""
-    return athletes.select("country_code", "country").distinct()
+    return distinct_rows(athletes, ["country_code", "country"])
 
 
 def dim_discipline(athletes: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def read_csv(
     schema: T.StructType | None = None,
     strict: bool = True,
     keep_spaces: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files that have a header row.
 
@@ -38,7 +39,8 @@ def read_csv(
     (a mismatch raises), and with ``strict`` a value that does not parse as
     its type fails the job instead of turning into NULL. Without a schema the
     types are inferred, which costs an extra pass over the data. Empty
-    fields read as NULL.
+    fields read as NULL. A quoted value may hold line breaks, for which each file
+    is read by one task; without ``multi_line`` large files are split over tasks.
     """
     reader = spark.read.options(**_CSV_OPTIONS)
     if keep_spaces:
@@ -48,8 +50,7 @@ def read_csv(
     wrong = wrong_headers(spark, path, schema.fieldNames())
     if wrong:
         raise ValueError(f"{path}: the header {wrong[0]} is not {schema.fieldNames()}")
-    # A quoted value may hold line breaks, so a file is read by one task.
-    reader = reader.schema(schema).option("enforceSchema", "false").option("multiLine", "true")
+    reader = reader.schema(schema).option("enforceSchema", "false").option("multiLine", str(multi_line).lower())
     if strict:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(path)

@@ -64,8 +64,14 @@ EVENT_RESULTS = T.StructType([
     T.StructField("medal", T.StringType()),
 ])
 
+# The athletes of each entry, and the host of each edition.
+RESULT_ATHLETES = T.StructType([T.StructField("result_id", T.LongType()), T.StructField("athlete_id", T.LongType())])
+EDITIONS = T.StructType([T.StructField("games_year", T.IntegerType()), T.StructField("host_code", T.StringType())])
+
 # Every table a raw folder may hold; the star schema needs only RAW_SCHEMAS.
-INPUT_SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, "event_results": EVENT_RESULTS}
+INPUT_SCHEMAS: dict[str, T.StructType] = {
+    **RAW_SCHEMAS, "event_results": EVENT_RESULTS, "result_athletes": RESULT_ATHLETES, "editions": EDITIONS,
+}
 
 
 @dataclass(frozen=True)

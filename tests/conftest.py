@@ -15,7 +15,7 @@ import pytest
 
 from podium.session import build_session
 
-RAW_TABLES = ("athletes", "coaches", "teams", "entries_gender", "medals", "event_results")
+RAW_TABLES = ("athletes", "coaches", "teams", "entries_gender", "medals", "event_results", "result_athletes", "editions")
 
 
 @pytest.fixture(scope="session")
