@@ -71,42 +71,35 @@ def _bit(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_window(
+def phrases_of(
     words: np.ndarray, names: list, longest: int, now: np.ndarray | None, before: np.ndarray | None,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Count the phrases that start in ``words``, apart from its last ``longest - 1``.
+    """The phrases that start in ``words``, apart from its last ``longest - 1``.
 
-    A phrase counts when its two longest parts have their bits in ``now``, and so
+    Only phrases count whose two longest parts have their bits in ``now``, and so
     have all their own parts. Yields per length: the length, and for each phrase
-    where it starts, its hash, its count, whether its own bit is in ``now``, and
-    whether it also counts with ``before``.
+    where it starts, its hash, whether its own bit is in ``now``, and whether it
+    also counts with ``before``.
     """
     size = len(words) - longest + 1
     hashes = np.array([0] + [xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in names], np.uint64)
-    counts = np.bincount(words[:size], minlength=len(hashes))
-    first = np.zeros(len(hashes), np.int64)
-    first[words[:size][::-1]] = np.arange(size)[::-1]
     open_, old = _bit(now, hashes), _bit(before, hashes) & (before is not None)
     open_[0] = old[0] = False
-    seen = 1 + np.flatnonzero(counts[1:])
-    yield 1, first[seen], hashes[seen], counts[seen], open_[seen], np.full(len(seen), before is not None)
-    phrase, of_phrase, live, was_live = words, hashes, open_[words], old[words]
+    single = np.flatnonzero(words[:size])
+    of_word, live, was_live = hashes[words], open_[words], old[words]
+    yield 1, single, of_word[single], live[single], np.full(len(single), before is not None)
+    phrase = of_word
     for length in range(2, longest + 1):
         at = np.flatnonzero(live[:-1] & live[1:])
-        last = words[at + length - 1]
-        _, start, number = np.unique(phrase[at] * (len(names) + 1) + last, return_index=True, return_inverse=True)
-        if not len(start):
-            return
-        n = np.bincount(number[at < size], minlength=len(start))
-        own = (of_phrase[phrase[at[start]]] ^ (hashes[last[start]] >> np.uint64(7))) * _SPREAD + hashes[last[start]]
-        known = (was_live[:-1] & was_live[1:])[at[start]]
-        open_, old = _bit(now, own), _bit(before, own) & known
-        yield length, at[start][n > 0], own[n > 0], n[n > 0], open_[n > 0], known[n > 0]
-        longer = np.zeros(len(live) - 1, np.int64)
-        longer[at] = number
-        live, was_live = np.zeros(len(longer), bool), np.zeros(len(longer), bool)
-        live[at], was_live[at] = open_[number], old[number]
-        phrase, of_phrase = longer, own
+        last = of_word[at + length - 1]
+        own = (phrase[at] ^ (last >> np.uint64(7))) * _SPREAD + last
+        known = was_live[at] & was_live[at + 1]
+        open_ = _bit(now, own)
+        n = np.searchsorted(at, size)
+        yield length, at[:n], own[:n], open_[:n], known[:n]
+        if length < longest:
+            phrase, live, was_live = np.zeros(len(live) - 1, np.uint64), np.zeros(len(live) - 1, bool), np.zeros(len(live) - 1, bool)
+            phrase[at], live[at], was_live[at] = own, open_, _bit(before, own) & known
 
 
 def _windows(longest: int, count: Callable[[np.ndarray, list], Iterator[pa.RecordBatch]]):
@@ -143,9 +136,9 @@ def _border_counts(texts: DataFrame, longest: int, now=None, before=None) -> Dat
     """``hash, n`` of all phrases that count with ``now`` and didn't with ``before``.
     The last three bits of a hash hold the number of words less one."""
     def count(words: np.ndarray, names: list) -> Iterator[pa.RecordBatch]:
-        for size, _, hashes, n, _, known in count_window(words, names, longest, now and now.value, before and before.value):
-            marked = (hashes[~known] & ~np.uint64(7) | np.uint64(size - 1)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(marked), pa.array(n[~known])], ["hash", "n"])
+        for size, _, hashes, _, known in phrases_of(words, names, longest, now and now.value, before and before.value):
+            found, n = np.unique(hashes[~known] & ~np.uint64(7) | np.uint64(size - 1), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
     return texts.mapInArrow(_windows(longest, count), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
@@ -161,8 +154,9 @@ def _spelt_counts(texts: DataFrame, longest: int, wanted) -> DataFrame:
         for (lang, _), n in zip(names, np.bincount(words[:len(words) - longest + 1], minlength=len(names) + 1)[1:].tolist(), strict=True):
             totals[lang] = totals.get(lang, 0) + n
         yield batch(list(totals), [b""] * len(totals), 0, list(totals.values()))
-        for size, starts, _, n, open_, _ in count_window(words, names, longest, wanted.value, None):
-            starts, n = starts[open_], n[open_]
+        for size, places, hashes, open_, _ in phrases_of(words, names, longest, wanted.value, None):
+            _, first, n = np.unique(hashes[open_], return_index=True, return_counts=True)
+            starts = places[open_][first]
             for at in range(0, len(starts), 100_000):
                 parts = [[names[i - 1] for i in words[starts[at:at + 100_000] + k].tolist()] for k in range(size)]
                 spelt = [b" ".join([word for _, word in p]) for p in zip(*parts, strict=True)]
