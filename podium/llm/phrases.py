@@ -5,7 +5,8 @@ proposes phrases at a lowered threshold. A full pass then counts these exactly,
 together with their negative border: every phrase whose two longest parts are
 proposed. No unproposed phrase can be frequent unless part of the border is, so
 the result is complete when the border holds none. Otherwise the frequent border
-phrases are proposed too, and a further pass counts the border that they add.
+phrases are proposed too, and a further pass counts the border that they add and all
+longer phrases around it, which closes the search.
 
 The border is counted by hash, which is small to shuffle and can only count too
 much. A last pass spells out the phrases that reached the threshold and counts them
@@ -77,12 +78,14 @@ def phrases_of(
     """The phrases that start in ``words``, apart from its last ``longest - 1``.
 
     Only phrases count whose two longest parts have their bits in ``now``, and so
-    have all their own parts. Yields per length: the length, and for each phrase
-    where it starts, its hash, whether its own bit is in ``now``, and whether it
-    also counts with ``before``.
+    have all their own parts. With ``before``, phrases that did not count with it are
+    taken for frequent, so that phrases around them count too. Yields per length: the
+    length, and for each phrase where it starts, its hash, whether its own bit is in
+    ``now``, and whether it also counts with ``before``.
     """
     size = len(words) - longest + 1
-    hashes = np.array([0] + [xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang)) for lang, word in names], np.uint64)
+    seeds = {lang: xxhash.xxh32_intdigest(lang) for lang in {lang for lang, _ in names}}
+    hashes = np.array([0] + [xxhash.xxh3_64_intdigest(word, seeds[lang]) for lang, word in names], np.uint64)
     open_, old = _bit(now, hashes), _bit(before, hashes) & (before is not None)
     open_[0] = old[0] = False
     single = np.flatnonzero(words[:size])
@@ -99,7 +102,8 @@ def phrases_of(
         yield length, at[:n], own[:n], open_[:n], known[:n]
         if length < longest:
             phrase, live, was_live = np.zeros(len(live) - 1, np.uint64), np.zeros(len(live) - 1, bool), np.zeros(len(live) - 1, bool)
-            phrase[at], live[at], was_live[at] = own, open_, _bit(before, own) & known
+            phrase[at], was_live[at] = own, _bit(before, own) & known
+            live[at] = open_ if before is None else open_ | ~known
 
 
 def _windows(longest: int, count: Callable[[np.ndarray, list], Iterator[pa.RecordBatch]]):
@@ -194,15 +198,13 @@ def frequent_phrases(
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     likely = max(1, int(share * least / 3))
     proposed = _filter_of(_border_counts(texts.sample(share, seed=3), longest - 1).where(F.col("n") >= likely))
-    frequent, before = np.zeros_like(proposed), None
-    while True:
-        now = spark.sparkContext.broadcast(proposed)
-        found = _border_counts(texts, longest, now, before).where(F.col("n") >= least).select("hash").checkpoint()
-        with_parts = _filter_of(found.where(F.col("hash").bitwiseAND(F.lit(7)) < longest - 1))
-        frequent |= with_parts | _filter_of(found)
-        if not (with_parts & ~proposed).any():
-            break
-        proposed, before = proposed | with_parts, now
+    now = spark.sparkContext.broadcast(proposed)
+    found = _border_counts(texts, longest, now).where(F.col("n") >= least).select("hash").checkpoint()
+    frequent = _filter_of(found)
+    parts = _filter_of(found.where(F.col("hash").bitwiseAND(F.lit(7)) < longest - 1))  # the longest are part of none
+    if (parts & ~proposed).any():
+        wider = spark.sparkContext.broadcast(proposed | parts)
+        frequent |= _filter_of(_border_counts(texts, longest, wider, now).where(F.col("n") >= least))
     counted = _spelt_counts(texts, longest, spark.sparkContext.broadcast(frequent))
     return counted.where((F.col("n") >= least) | (F.col("size") == 0)).checkpoint()
 
