@@ -7,6 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.session import checkpoint_dir
+
 
 def column_rules(table: DataFrame, most_broken: float = 0.1) -> list[tuple[tuple[str, ...], str, float]]:
     """The smallest rules "these columns determine that one" that nearly hold.
@@ -17,37 +19,55 @@ def column_rules(table: DataFrame, most_broken: float = 0.1) -> list[tuple[tuple
     dependent, share)``; a rule is left out when part of its determinant will do.
 
     Sets of columns are searched level by level, one more column at a time. More
-    columns never break more rows, so a rule that holds settles all sets around it.
+    columns never break more rows, so a rule that holds settles all sets around it,
+    and a column that all the columns left do not determine needs no further search.
     A level counts the rows of all its column sets in one job, combined before the
-    shuffle, and each count serves every rule within its set. Only one row per rule
-    reaches the driver.
+    shuffle, and each count serves every rule within its set. The table is read once:
+    the levels share stored counts of its distinct rows, with values as 64-bit hashes.
+    Only one row per rule reaches the driver.
     """
     names = table.columns
+    checkpoint_dir(table.sparkSession)
+    hashed = table.select(*[F.xxhash64(F.col(c)).alias(c) for c in names]).groupBy(*names).agg(F.count(F.lit(1)).alias("_times")).checkpoint()
     found: list[tuple[tuple[str, ...], str, float]] = []
+    open_to = {right: [c for c in names if c != right] for right in names}
     for size in range(1, len(names)):
         tried = [
-            (left, right) for right in names for left in combinations([c for c in names if c != right], size)
+            (left, right) for right, columns in open_to.items() for left in combinations(columns, size)
             if not any(r == right and set(known) <= set(left) for known, r, _ in found)
         ]
         if not tried:
             break
-        # The number by which Spark tells grouping sets apart: a bit for each column that is left out.
-        def number(columns: set[str]) -> int:
-            return sum(1 << i for i, c in enumerate(reversed(names)) if c not in columns)
-
-        sets = {number({*left, right}): [c for c in names if c in {*left, right}] for left, right in tried}
-        counted = table.groupingSets([[F.col(c) for c in s] for s in sets.values()], *[F.col(c) for c in names]) \
-            .agg(F.grouping_id().alias("_set"), F.count(F.lit(1)).alias("_n"))
-        rules = []
-        for right in names:
-            own = [number({*left, r}) for left, r in tried if r == right]
-            if own:
-                determinant = [F.when(F.lit(c != right), F.col(c)).alias(c) for c in names]
-                rules.append(F.when(F.col("_set").isin(own), F.struct(F.lit(right).alias("_dependent"), *determinant)))
-        groups = counted.select("_set", "_n", F.explode(F.array_compact(F.array(*rules))).alias("_rule")).select("_set", "_n", "_rule.*") \
-            .groupBy("_set", "_dependent", *names).agg(F.max("_n").alias("_kept"), F.sum("_n").alias("_rows"))
-        for r in groups.groupBy("_set", "_dependent").agg(F.sum("_kept").alias("kept"), F.sum("_rows").alias("rows")).collect():
-            share = (r["rows"] - r["kept"]) / r["rows"]
-            if share <= most_broken:
-                found.append((tuple(c for c in sets[r["_set"]] if c != r["_dependent"]), r["_dependent"], share))
+        found += [(left, right, share) for left, right, share in _broken_shares(hashed, tried) if share <= most_broken]
+        if size == 1:
+            alone = {(left[0], right) for left, right, _ in found}
+            rest = {right: [c for c in columns if (c, right) not in alone] for right, columns in open_to.items()}
+            widest = [(tuple(columns), right) for right, columns in rest.items() if len(columns) > 1]
+            open_to = {right: rest[right] for _, right, share in _broken_shares(hashed, widest) if share <= most_broken}
     return found
+
+
+def _broken_shares(table: DataFrame, rules: list[tuple[tuple[str, ...], str]]) -> list[tuple[tuple[str, ...], str, float]]:
+    """Each rule ``(determinant, dependent)`` with its share of broken rows; none
+    for an empty table. ``_times`` says how often a row occurs."""
+    if not rules:
+        return []
+    names = [c for c in table.columns if c != "_times"]
+
+    def number(columns: set[str]) -> int:
+        """The number by which Spark tells grouping sets apart: a bit for each column that is left out."""
+        return sum(1 << i for i, c in enumerate(reversed(names)) if c not in columns)
+
+    sets = {number({*left, right}): [c for c in names if c in {*left, right}] for left, right in rules}
+    counted = table.groupingSets([[F.col(c) for c in s] for s in sets.values()], *[F.col(c) for c in names]) \
+        .agg(F.grouping_id().alias("_set"), F.sum("_times").alias("_n"))
+    determinants = []
+    for right in names:
+        own = [number({*left, r}) for left, r in rules if r == right]
+        if own:
+            left = F.xxhash64(*[F.col(c) for c in names if c != right])
+            determinants.append(F.when(F.col("_set").isin(own), F.struct(F.lit(right).alias("_dependent"), left.alias("_left"))))
+    groups = counted.select("_set", "_n", F.explode(F.array_compact(F.array(*determinants))).alias("_rule")).select("_set", "_n", "_rule.*") \
+        .groupBy("_set", "_dependent", "_left").agg(F.max("_n").alias("_kept"), F.sum("_n").alias("_rows"))
+    shares = groups.groupBy("_set", "_dependent").agg(F.sum("_kept").alias("kept"), F.sum("_rows").alias("rows")).collect()
+    return [(tuple(c for c in sets[r["_set"]] if c != r["_dependent"]), r["_dependent"], (r["rows"] - r["kept"]) / r["rows"]) for r in shares]
