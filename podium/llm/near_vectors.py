@@ -4,7 +4,7 @@ Each half of a unit vector has its own codebook, and the pairs of codewords form
 a grid of cells. Every vector is stored in its nearest cell. To find its near
 duplicates, cells are visited in the order of their distance from it, as many as
 it takes to meet a neighbour right at the similarity limit with the wanted
-recall; cosines in double precision then decide. Vectors of a cell meet in blocks
+recall. A heap walks the two sorted lists of codewords, so the grid is never built; cosines in double precision then decide. Vectors of a cell meet in blocks
 of bounded size that return link counts and a spanning forest, never all pairs.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -51,25 +52,57 @@ class MultiIndex:
         for x in (sample[:, :middle], sample[:, middle:]):
             book = x[rng.permutation(len(x))[:words]]
             for _ in range(10):
-                near = _distances(x, book).argmin(axis=1)
+                near = np.concatenate([_distances(part, book).argmin(axis=1) for part in _parts(x)])
                 book = np.stack([x[near == k].mean(axis=0) if (near == k).any() else book[k] for k in range(len(book))])
             halves.append(book)
         index = cls(halves)
-        # A neighbour at the limit, in a random direction: how far down the
-        # order of cells does its own cell lie?
+        # A neighbour at the limit, in a random direction: how many cells does a
+        # walk from the vector pass before it reaches the neighbour's own?
         aside = rng.normal(size=sample.shape)
         aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-        homes = index.cells(cosine * sample + np.sqrt(1 - cosine**2) * aside, 1)[:, 0]
-        place = (index.cells(sample, len(halves[0]) * len(halves[1])) == homes[:, None]).argmax(axis=1)
-        index.visits = 1 + int(np.quantile(place, recall, method="higher"))
+        near = cosine * sample + np.sqrt(1 - cosine**2) * aside
+        passed = np.concatenate([index._passed(x, y) for x, y in zip(_parts(sample), _parts(near), strict=True)])
+        index.visits = 1 + int(np.quantile(passed, recall, method="higher"))
         return index
 
-    def cells(self, x: np.ndarray, n: int) -> np.ndarray:
-        """The ``n`` nearest cells of each vector, nearest first."""
+    def _to_words(self, x: np.ndarray) -> list[np.ndarray]:
         middle = self.halves[0].shape[1]
-        first, second = _distances(x[:, :middle], self.halves[0]), _distances(x[:, middle:], self.halves[1])
-        return np.argsort((first[:, :, None] + second[:, None, :]).reshape(len(x), -1), axis=1, kind="stable")[:, :n]
+        return [_distances(x[:, :middle], self.halves[0]), _distances(x[:, middle:], self.halves[1])]
+
+    def _passed(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """How many cells lie nearer to each ``x`` than the home cell of its ``y``."""
+        first, second = self._to_words(x)
+        home = [d.argmin(axis=1) for d in self._to_words(y)]
+        rows = np.arange(len(x))
+        reach = first[rows, home[0]] + second[rows, home[1]]
+        return np.array([np.searchsorted(np.sort(b), r - a).sum() for a, b, r in zip(first, second, reach, strict=True)])
+
+    def cells(self, x: np.ndarray) -> list[list[int]]:
+        """The cells that each vector visits, nearest first."""
+        return [self._walk(a, b) for a, b in zip(*self._to_words(x), strict=True)]
+
+    def _walk(self, first: np.ndarray, second: np.ndarray) -> list[int]:
+        """Multi-sequence traversal: from the nearest pair of codewords on, a pair is
+        open once the pairs before it in both lists were taken; the nearest open one
+        comes next."""
+        by_first, by_second = first.argsort(kind="stable"), second.argsort(kind="stable")
+        a, b = first[by_first].tolist(), second[by_second].tolist()
+        taken = [0] * len(a)  # pairs taken with each codeword of the first list
+        open_, found = [(a[0] + b[0], 0, 0)], []
+        while open_ and len(found) < self.visits:
+            _, i, j = heappop(open_)
+            found.append(int(by_first[i]) * len(b) + int(by_second[j]))
+            taken[i] = j + 1
+            if j + 1 < len(b) and (i == 0 or taken[i - 1] > j + 1):
+                heappush(open_, (a[i] + b[j + 1], i, j + 1))
+            if i + 1 < len(a) and taken[i + 1] == j:
+                heappush(open_, (a[i + 1] + b[j], i + 1, j))
+        return found
+
+
+def _parts(x: np.ndarray, rows: int = 1000) -> list[np.ndarray]:
+    return [x[at:at + rows] for at in range(0, len(x), rows)]
 
 
 def _links(cosine: float):
@@ -120,7 +153,7 @@ def near_vector_groups(
     links = None
     sizes = distinct.groupBy("n", "label").count().groupBy("n").agg(F.sum("count").alias("all"), F.max("count").alias("largest"))
     for n, count, largest in sorted(map(tuple, sizes.collect())):
-        words = int(np.clip(np.ceil(np.sqrt(largest / CELL_VECTORS)), 2, 256))
+        words = max(2, int(np.ceil(np.sqrt(largest / CELL_VECTORS))))
         found = _links_of_length(distinct.where(F.col("n") == n), count, words, cosine, recall)
         links = found if links is None else links.unionByName(found)
     if links is None:
@@ -153,7 +186,7 @@ def _links_of_length(distinct: DataFrame, count: int, words: int, cosine: float,
         for pdf in batches:
             for at in range(0, len(pdf), 500):
                 part = pdf.iloc[at:at + 500]
-                yield part.assign(cells=list(index.value.cells(_unit(part["v"]), index.value.visits)))
+                yield part.assign(cells=index.value.cells(_unit(part["v"])))
 
     shape = "label {}, v array<double>, id long, copies long, n int".format(dict(distinct.dtypes)["label"])
     placed = distinct.withColumn("v", F.col("v").cast("array<double>")).select("label", "v", "id", "copies", "n") \
@@ -162,7 +195,8 @@ def _links_of_length(distinct: DataFrame, count: int, words: int, cosine: float,
     def blocks(rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy("label", "cell").agg((1 + F.floor(F.count("*") / BLOCK_VECTORS)).alias("parts"))
         spread = rows.join(sizes, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-        return spread.groupBy("label", "cell", "part").applyInPandas(
+        # Without this, the join's partitioning by cell would serve the groups too, and keep a hot cell in one task.
+        return spread.repartition("label", "cell", "part").groupBy("label", "cell", "part").applyInPandas(
             _pack, "label {}, n int, cell int, ids binary, copies binary, vectors binary".format(dict(rows.dtypes)["label"]))
 
     hosts = blocks(placed.withColumn("cell", F.col("cells")[0]).drop("cells"))
