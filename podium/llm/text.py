@@ -73,15 +73,20 @@ def _piece_hashes(codes: np.ndarray, prefix: int, skip: np.ndarray | None) -> np
 
 
 class Memo(dict):
-    """Remembers ``compute(key)`` for up to ``limit`` keys, then starts anew,
-    so that a task's memory does not grow with the vocabulary."""
+    """Remembers ``compute(key)`` for up to ``limit`` keys, then starts anew, and
+    computes it each time for keys longer than ``longest``. So a task's memory does
+    not grow with the vocabulary, nor with scripts that put no space between words."""
+
+    longest = 64
 
     def __init__(self, compute, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from podium.llm.text import Memo
 
-WORD_BUCKETS, TOKEN_BUCKETS, LONGEST_WORD = 1 << 20, 1 << 16, 20
+WORD_BUCKETS, TOKEN_BUCKETS = 1 << 20, 1 << 16
+#: Letters of the longest word looked up inside a name; no part of a host name is longer.
+LONGEST_WORD = 63
 #: (verdict, host, path)
 RULES = (
     ("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -58,15 +60,20 @@ class Segmenter:
         self.total = float(self.counts.sum()) + 1
         self.split = Memo(self._split, limit=100_000)
 
-    def _cost(self, word: str) -> float:
-        seen = self.counts[zlib.crc32(word.encode()) % WORD_BUCKETS]
-        return log(self.total / seen) if seen else log(self.total) + 2.5 * len(word)
-
     def _split(self, name: str) -> list[str]:
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[s][0] + self._cost(name[s:end]), s) for s in starts))
+        """The likeliest words. Letters that make no known word may form one of any
+        length, which costs more with every letter."""
+        letters, unknown = [c.encode() for c in name], log(self.total)
+        best = [(0.0, 0)] + [(float("inf"), 0)] * len(name)
+        strange = (float("inf"), 0)  # the best way to end within an unknown word, and where that word starts
+        for start in range(len(name)):
+            strange = min((strange[0] + 2.5, strange[1]), (best[start][0] + unknown + 2.5, start))
+            best[start + 1] = min(best[start + 1], strange)
+            checksum = 0
+            for end in range(start + 1, min(len(name), start + LONGEST_WORD) + 1):
+                checksum = zlib.crc32(letters[end - 1], checksum)
+                if seen := self.counts[checksum % WORD_BUCKETS]:
+                    best[end] = min(best[end], (best[start][0] + log(self.total / seen), start))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1]:end])
@@ -91,9 +98,10 @@ def _bucket_counts(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def page_word_counts(pages: DataFrame, html_col: str = "html") -> np.ndarray:
-    """Counts of all words in the visible text of all pages, by checksum."""
-    text = F.lower(F.regexp_replace(F.col(html_col), r"<[^>]*+>", " "))
-    words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(rf"\b[a-z]{{2,{LONGEST_WORD}}}\b"), F.lit(0))).alias("word"))
+    """Counts of all words in the visible text of all pages, by checksum. A word is
+    a run of letters of any script. A ``<`` that is never closed is text."""
+    text = F.lower(F.regexp_replace(F.col(html_col), r"<[^<>]*+>", " "))
+    words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}++"), F.lit(0))).alias("word"))
     return _bucket_counts(words.select((F.crc32("word") % WORD_BUCKETS).alias("bucket"), F.lit(1).alias("n")), WORD_BUCKETS)
 
 
@@ -104,7 +112,8 @@ def filter_urls(
 
     The verdict is the longest fitting rule's, else the classifier's. A URL
     without any words gets the verdict that the rules give most often. Where
-    they decide no page, everything else is allowed.
+    they decide no page, everything else is allowed. Pages and URLs count whole,
+    however long they are.
     """
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url_col))

@@ -9,6 +9,8 @@ import base64
 import gzip
 import hashlib
 import math
+import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -107,3 +109,47 @@ def test_names_are_split_into_known_words():
     for word, n in (("open", 50), ("data", 60), ("opend", 1), ("ata", 1)):
         counts[url_filter.zlib.crc32(word.encode()) % url_filter.WORD_BUCKETS] = n
     assert url_filter.Segmenter(counts).split["opendata"] == ["open", "data"]
+
+
+def test_splits_are_the_likeliest_of_all():
+    rng, counts = random.Random(4), np.zeros(url_filter.WORD_BUCKETS, np.int64)
+    known = {"".join(rng.choices("abñ语", k=rng.randint(1, 4))): rng.randint(1, 90) for _ in range(40)}
+    for word, n in known.items():
+        counts[url_filter.zlib.crc32(word.encode()) % url_filter.WORD_BUCKETS] = n
+
+    def cost(words):
+        seen = [(w, counts[url_filter.zlib.crc32(w.encode()) % url_filter.WORD_BUCKETS]) for w in words]
+        return sum(math.log((counts.sum() + 1) / n) if n else math.log(counts.sum() + 1) + 2.5 * len(w) for w, n in seen)
+
+    for _ in range(60):
+        name = "".join(rng.choices("abñ语x", k=rng.randint(1, 9)))
+        ways = [[]]
+        for i, c in enumerate(name):
+            ways = [w + [c] for w in ways] + ([w[:-1] + [w[-1] + c] for w in ways] if i else [])
+        found = url_filter.Segmenter(counts).split[name]
+        assert "".join(found) == name and math.isclose(cost(found), min(map(cost, ways)))
+
+
+def test_words_of_all_scripts_count_and_open_brackets_do_not_stall(spark):
+    pages = [(1, None, "<p class='x'>Niño niño 语言 a1b</p>"), (2, None, "<" * 1_000_000), (3, None, None), (4, None, "<b" * 300_000 + "w" * 90)]
+    started = time.monotonic()
+    counts = url_filter.page_word_counts(spark.createDataFrame(pages, PAGES))
+    assert time.monotonic() - started < 30
+    seen = {w: counts[url_filter.zlib.crc32(w.encode()) % url_filter.WORD_BUCKETS] for w in ("niño", "语言", "a", "class", "bwww")}
+    assert seen == {"niño": 2, "语言": 1, "a": 1, "class": 0, "bwww": 0}
+    assert counts.sum() == 5 + 300_000
+
+
+def test_cells_are_walked_in_the_order_of_their_distance():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(3000, 6))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    index = near_vectors.MultiIndex.fit(x, 12, 0.93, 0.99)
+    first, second = (((part[:, None] - book) ** 2).sum(axis=2) for part, book in zip((x[:, :3], x[:, 3:]), index.halves, strict=True))
+    grid = (first[:, :, None] + second[:, None, :]).reshape(len(x), -1)
+    cells = np.array(index.cells(x))
+    assert 1 < index.visits < 144 and cells.shape == (len(x), index.visits)
+    assert np.allclose(np.take_along_axis(grid, cells, axis=1), np.sort(grid, axis=1)[:, :index.visits])
+    linked = np.argwhere(np.triu(x @ x.T >= 0.93, 1))
+    met = [cells[b, 0] in cells[a] for a, b in linked]
+    assert len(met) > 1000 and np.mean(met) >= 0.99
