@@ -153,7 +153,7 @@ def near_vector_groups(
     links = None
     sizes = distinct.groupBy("n", "label").count().groupBy("n").agg(F.sum("count").alias("all"), F.max("count").alias("largest"))
     for n, count, largest in sorted(map(tuple, sizes.collect())):
-        words = max(2, int(np.ceil(np.sqrt(largest / CELL_VECTORS))))
+        words = int(np.ceil(np.sqrt(largest / CELL_VECTORS)))
         found = _links_of_length(distinct.where(F.col("n") == n), count, words, cosine, recall)
         links = found if links is None else links.unionByName(found)
     if links is None:
