@@ -65,11 +65,12 @@ def pack_documents(
     ``lane_pieces``, by a hash that spreads equal documents too.
     """
     longest = max(capacities)
+    n_pieces = F.greatest(F.lit(1), F.ceil(F.coalesce(F.col(length_col), F.lit(0)) / longest))
+    lanes = 1 + (docs.agg(F.sum(n_pieces)).first()[0] or 0) // lane_pieces
     pieces = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(length_col), F.lit(0)).cast("long").alias("size")) \
         .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.ceil(F.col("size") / longest) - 1)))) \
         .withColumn("start", F.col("piece") * longest).withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(longest))) \
         .drop("size")
-    lanes = 1 + docs.count() // lane_pieces
 
     def pack(lane: pd.DataFrame) -> pd.DataFrame:
         lane = lane.sort_values(["length", "id", "piece"], ascending=[False, True, True], kind="stable")
