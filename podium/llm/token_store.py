@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 from podium.llm.pretokens import PlainWords
 from podium.llm.text import Memo
 
+#: Text that one task writes, where that needs more tasks than the session has shuffle partitions.
+PART_BYTES = 64 << 20
 SEGMENT_DOCS, SEGMENT_BYTES = 1000, 4 << 20
 DICTIONARY_BYTES = 64 << 10
 #: Documents that the dictionary is trained on, and ids taken of each.
@@ -80,17 +82,19 @@ def write_token_store(
     """Encode whole texts and write them under ``path`` in ascending id order.
 
     A null text counts as an empty one, which is just the end id. Rows without
-    an id come first; rows that share one follow each other.
+    an id come first; rows that share one follow each other, in an order that their
+    texts decide. The more bytes the texts have, the more tasks write them.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    every = 1 + texts.count() // SAMPLE_DOCS
+    n_docs, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    every = 1 + n_docs // SAMPLE_DOCS
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(vocabulary, end_id)
         for pdf in batches:
             yield pd.DataFrame({"id": pdf["id"], "data": [encoder.encode(t)[:4 * SAMPLE_IDS] for t in pdf["text"]]})
 
-    chosen = texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).mapInPandas(sample, "id long, data binary")
+    chosen = texts.where(F.pmod(F.xxhash64("id", "text"), F.lit(every)) == 0).mapInPandas(sample, "id long, data binary").distinct()
     dictionary = train_dictionary([bytes(r["data"]) for r in sorted(chosen.collect(), key=lambda r: (r["id"] or 0, r["data"]))])
     name = xxhash.xxh3_128_hexdigest(dictionary)
     spark = docs.sparkSession
@@ -125,8 +129,9 @@ def write_token_store(
         if ids:
             yield segment()
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts.repartitionByRange(parts, F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first()) \
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_bytes // PART_BYTES)
+    order = F.col("id").asc_nulls_first(), F.xxhash64("text").asc()
+    texts.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
         .mapInPandas(segments, _SEGMENT).write.mode("overwrite").option("compression", "none").parquet(f"{path}/segments")
 
 
@@ -162,9 +167,12 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     it), ``n_tokens, ids_crc32`` and the ids themselves as ``token_ids``."""
     shared = spark.sparkContext.broadcast(_dictionaries(spark, path))
     stored = spark.read.parquet(f"{path}/segments")
-    # One row per thousand documents is small enough to be summed in one place.
-    so_far = F.sum("n_tokens").over(Window.orderBy("part", "number")) - F.col("n_tokens")
-    starts = stored.select("part", "number", so_far.alias("start"))
+    # Sums run within each part; only one row per part is summed in one place.
+    before = stored.groupBy("part").agg(F.sum("n_tokens").alias("all")) \
+        .select("part", (F.sum("all").over(Window.orderBy("part")) - F.col("all")).alias("before"))
+    so_far = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("number")) - F.col("n_tokens")
+    starts = stored.select("part", "number", so_far.alias("so_far")).join(before, "part") \
+        .select("part", "number", (F.col("before") + F.col("so_far")).alias("start"))
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
