@@ -153,3 +153,12 @@ def test_cells_are_walked_in_the_order_of_their_distance():
     linked = np.argwhere(np.triu(x @ x.T >= 0.93, 1))
     met = [cells[b, 0] in cells[a] for a, b in linked]
     assert len(met) > 1000 and np.mean(met) >= 0.99
+
+
+def test_no_vectors_and_repeated_rows(spark):
+    none = spark.createDataFrame([], VECTORS)
+    assert vector_search.top_k(none, F.lit(True)).count() == near_vectors.near_vector_groups(none).count() == 0
+    twice = spark.createDataFrame([(50, [1.0, 0.0], 1)] * 2 + [(51, [1.0, 0.1], 1)] * 3, VECTORS)
+    assert [tuple(r) for r in vector_search.top_k(twice, F.col("vec_id") == 50).collect()] == [(50, 1, 51, 65536)]
+    groups = sorted(map(tuple, near_vectors.near_vector_groups(twice).collect()))
+    assert groups == [(50, 4, 50, True)] * 2 + [(51, 4, 50, False)] * 3
