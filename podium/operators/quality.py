@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,20 @@ def check_totals(df: DataFrame, parts: Sequence[str], stated: str, table_name: s
     )
 
 
+def _violation(column: str, rule: str, n: int | None) -> tuple[str, Column]:
+    """The rule's label and whether a row breaks it."""
+    if rule == "not_null":
+        return "not_null", F.col(column).isNull()
+    return f"max_length_{n}", F.length(F.col(column)) > n
+
+
+def broken_rules(rules: Sequence[tuple[str, str, int | None]]) -> Column:
+    """The rules that a row breaks, each as ``<column> <rule>``; an empty array
+    for a sound row."""
+    found = [(column, *_violation(column, rule, n)) for column, rule, n in rules]
+    return F.array_compact(F.array(*[F.when(cond, F.lit(f"{column} {label}")) for column, label, cond in found]))
+
+
 def check_constraints(df: DataFrame, table_name: str, rules: Sequence[tuple[str, str, int | None]]) -> DataFrame:
     """Count violations of NOT NULL and maximum-length rules in one pass.
 
@@ -40,15 +54,10 @@ def check_constraints(df: DataFrame, table_name: str, rules: Sequence[tuple[str,
     """
     counts = []
     labels = []
-    for i, (column, rule, n) in enumerate(rules):
-        if rule == "not_null":
-            cond = F.col(column).isNull()
-            label = "not_null"
-        else:
-            cond = F.length(F.col(column)) > n
-            label = f"max_length_{n}"
+    for i, rule in enumerate(rules):
+        label, cond = _violation(*rule)
         counts.append(F.count_if(cond).alias(f"r{i}"))
-        labels.append((column, label))
+        labels.append((rule[0], label))
     one_row = df.agg(*counts)
     stacked = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(lbl).alias("rule"), F.col(f"r{i}").alias("violations"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from podium.functions.arithmetic import GAMES_YEAR
 from podium.plans.cleaning import ATHLETE_COLUMNS, finish_athletes, preferred_athletes
 from podium.plans.model import dim_athlete
 from podium.sources.schemas import RAW_SCHEMAS
-from podium.sources.tables import write_table
+from podium.sources.tables import read_or_empty, write_table
 
 TRIPLE = ("country_code", "country", "discipline")
 _COUNTS = T.StructType([
@@ -35,12 +34,7 @@ _COUNTS = T.StructType([
 def read_batches(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
     """All rows of a store with their ``source`` and ``batch``; none if it is new."""
     whole = T.StructType([*schema.fields, T.StructField("source", T.StringType()), T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(whole).parquet(store)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], whole)
+    return read_or_empty(spark, store, whole)
 
 
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, source: str, number: int) -> None:
