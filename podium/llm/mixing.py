@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.text import WORD_PATTERN, word_count
 from podium.operators.joins import sized_lookup
+from podium.session import run_folder
 
 BLOCK_WORDS = 1024
 #: Output words per shard.
@@ -94,13 +95,17 @@ def block_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words:
     )
 
 
-def _placed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float]) -> tuple[DataFrame, DataFrame]:
-    """The documents with their place in their source, and the targets.
+def _sized(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The documents with their number of words and the hash that orders them."""
+    return docs.withColumn("_size", word_count(F.col(text_col))).withColumn("_key", F.xxhash64(id_col, text_col))
+
+
+def _placed(sized: DataFrame, id_col: str, source_col: str, weights: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Sized documents with their place in their source, and the targets.
 
     Within a source, documents lie in the order of a hash. A source's rows are
     summed in 4096 parts by the hash's first bits, so none is walked in one task.
     """
-    sized = docs.withColumn("_size", word_count(F.col(text_col))).withColumn("_key", F.xxhash64(id_col, text_col))
     targets = sized_lookup(source_targets(sized.select(F.col(source_col).alias("source"), F.col("_size").alias("size")), weights))
     numbers = targets.select(F.col("source").alias("_source"), "_source_no", "source_size", "target")
     rows = sized.join(numbers, F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source") \
@@ -115,32 +120,40 @@ def _placed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weight
         .join(parts, ["_source_no", "_part"]).withColumn("_start", F.col("_before") + F.col("_so_far")), targets
 
 
-def _taken(placed: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
+def _taken(placed: DataFrame, targets: DataFrame, block_words: int, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Word ranges that the mix takes of each document, joined by block number."""
     end = F.col("_start") + F.col("_size")
     blocks = placed.where("_size > 0").select(*_ROW, "_start", "_size", F.explode(
         F.sequence(F.floor(F.col("_start") / block_words), F.floor((end - 1) / block_words))).alias("_block"))
     first = F.greatest(F.col("_start"), F.col("_block") * block_words) - F.col("_start")
     after = F.least(end, F.col("_block") * block_words + F.col("_words")) - F.col("_start")
-    return blocks.join(block_slots(targets, block_words), ["_source_no", "_block"]) \
+    return blocks.join(block_slots(targets, block_words, shard_words), ["_source_no", "_block"]) \
         .select(*_ROW, "_pass", "_shard", first.alias("_first"), (after - first).alias("_length")).where("_length > 0")
 
 
 def words_taken(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), id_col: str = "doc_id", text_col: str = "text",
-    source_col: str = "source", block_words: int = BLOCK_WORDS,
+    source_col: str = "source", block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
-    """How many words the mix takes of each document, repeats counted.
+    """How many words the mix takes of each document, repeats counted, and where they go.
+
+    Returns one row per input row: ``id_col, size, source_size, target, taken,
+    shards``. ``shards`` lists the output shards that hold words of the document,
+    as ``(shard, words)``; it is empty where nothing is taken. A null or blank
+    text has size 0 and gives nothing. A null source is a source of its own. An
+    empty table gives an empty result.
 
-    Returns one row per input row: ``id_col, size, source_size, target, taken``.
-    A null or blank text has size 0 and gives nothing. A null source is a source
-    of its own. An empty table gives an empty result.
+    Texts are read once: ids, sources, sizes and hashes are stored in the shared
+    checkpoint folder, and all later steps work on those.
     """
-    columns = docs.select(id_col, text_col, source_col)
-    placed, targets = _placed(columns, id_col, text_col, source_col, weights)
-    taken = _taken(placed, targets, block_words).groupBy(*_ROW).agg(F.sum("_length").alias("taken"))
+    stored = run_folder(docs.sparkSession, "mix_sizes")
+    _sized(docs.select(id_col, text_col, source_col), id_col, text_col).drop(text_col).write.parquet(stored)
+    placed, targets = _placed(docs.sparkSession.read.parquet(stored), id_col, source_col, weights)
+    by_shard = _taken(placed, targets, block_words, shard_words).groupBy(*_ROW, F.col("_shard").alias("shard")).agg(F.sum("_length").alias("words"))
+    taken = by_shard.groupBy(*_ROW).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards"))
     return placed.join(taken, _ROW, "left").select(
-        id_col, F.col("_size").alias("size"), "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        id_col, F.col("_size").alias("size"), "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<struct<shard:bigint,words:bigint>>")).alias("shards"))
 
 
 def mix_documents(
@@ -155,7 +168,7 @@ def mix_documents(
     """
     used = (id_col, text_col, source_col)
     others = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in used])  # whatever their names are
-    placed, targets = _placed(docs.select(*used, others.alias("_others")), *used, weights)
+    placed, targets = _placed(_sized(docs.select(*used, others.alias("_others")), id_col, text_col), id_col, source_col, weights)
     ranges = _taken(placed, targets, block_words).groupBy(*_ROW, "_pass").agg(
         F.sort_array(F.collect_list(F.struct("_first", "_length"))).alias("_ranges"), F.sum("_length").alias("_words"))
     space = WORD_PATTERN.replace("[^", "[").removesuffix("+")
