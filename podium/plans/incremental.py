@@ -7,8 +7,9 @@ associative, commutative and idempotent, so batches may come split any way, in
 any order and more than once. Adding a batch never reads or rewrites another one,
 and running it again replaces only its own folder.
 
-``compact_store`` copies a store with one row per id, once a store has grown
-many copies of the same ids.
+After a run, ``publish_dimension`` stores the athlete dimension of all batches, one
+row per id, which reports then read as it is. ``compact_store`` copies a store with
+one row per id, once a store has grown many copies of the same ids.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 
 from podium.functions.arithmetic import GAMES_YEAR
 from podium.plans.cleaning import ATHLETE_COLUMNS, finish_athletes, preferred_athletes
-from podium.plans.model import dim_athlete
+from podium.plans.model import dim_athlete, read_curated
+from podium.plans.pipeline import write_curated
 from podium.sources.schemas import RAW_SCHEMAS
 from podium.sources.tables import read_or_empty, write_table
 
@@ -65,6 +67,13 @@ def target_dim_athlete(spark: SparkSession, target: str, year: int = GAMES_YEAR)
     return dim_athlete(finish_athletes(current_raw_target(spark, target), year))
 
 
+def publish_dimension(spark: SparkSession, target: str, dimension: str, year: int = GAMES_YEAR) -> DataFrame:
+    """Replace the stored athlete dimension with that of everything merged so far
+    and return it as stored."""
+    write_curated(target_dim_athlete(spark, target, year), "dim_athlete", dimension)
+    return read_curated(spark, dimension, "dim_athlete")
+
+
 def update_counts(spark: SparkSession, target: str, counts: str, source: str, number: int) -> None:
     """Publish how one merged batch changed the counts of cleaned athletes.
 

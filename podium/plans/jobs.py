@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.plans import (
     analytics, checks, cleaning, competitors, dashboard, editions, estimates, matching, measures, pipeline, reconciliation,
 )
-from podium.plans.incremental import merge_batches, target_dim_athlete
+from podium.plans.incremental import merge_batches, publish_dimension
 from podium.plans.model import RawGames
 from podium.operators import sampling
 from podium.operators.dependencies import column_rules as find_column_rules
@@ -143,10 +143,10 @@ def rejected_athlete_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def merge_raw_athlete_batches(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
-    """Upsert raw athlete batches into a fresh target; return its dimension."""
-    target = run_folder(spark, "athlete_target")
-    merge_batches(spark, target, batches)
-    return target_dim_athlete(spark, target)
+    """Upsert raw athlete batches into a fresh target; return its stored dimension."""
+    base = run_folder(spark, "athlete_target")
+    merge_batches(spark, f"{base}/batches", batches)
+    return publish_dimension(spark, f"{base}/batches", f"{base}/dim_athlete")
 
 
 # Quality ------------------------------------------------------------------------------

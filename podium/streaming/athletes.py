@@ -69,10 +69,11 @@ def run_athlete_ingest(
 
 
 def stream_athlete_ingest(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Stream the folder into the athlete target and return its dimension."""
+    """Stream the folder into the athlete target, then store its dimension, one row
+    per id, and return that."""
     target = f"{work_dir}/target"
     run_athlete_ingest(spark, source_dir, target, f"{work_dir}/checkpoint", batch_bytes=batch_bytes)
-    return incremental.target_dim_athlete(spark, target)
+    return incremental.publish_dimension(spark, target, f"{work_dir}/dim_athlete")
 
 
 def stream_athlete_counts(spark: SparkSession, source_dir: str, work_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

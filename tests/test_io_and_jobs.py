@@ -11,7 +11,8 @@ from conftest import duck, normalized
 from podium.plans import checks, pipeline
 from podium.plans.expected_sql import EXPECTED_SQL
 from podium.plans.incremental import (
-    compact_store, current_counts, merge_batch, merge_batches, read_batches, target_dim_athlete, update_counts,
+    compact_store, current_counts, merge_batch, merge_batches, publish_dimension, read_batches, target_dim_athlete,
+    update_counts,
 )
 from podium.plans.model import RawGames, load_model
 from podium.sources.csv import export_csv, read_csv
@@ -116,6 +117,9 @@ def test_merge_is_order_free_and_idempotent(spark, data_root, scratch):
         merge_batch(spark, f"{scratch}/t3", batches[0], "drop", 0)
     merge_batches(spark, f"{scratch}/t3", batches[1:])
     assert normalized(map(tuple, target_dim_athlete(spark, f"{scratch}/t3").collect())) == expected
+    for _ in range(2):  # replaced, not added to
+        stored = publish_dimension(spark, f"{scratch}/t3", f"{scratch}/dimension")
+        assert normalized(map(tuple, stored.collect())) == expected
     compact_store(spark, f"{scratch}/t3", f"{scratch}/t4")
     assert normalized(map(tuple, target_dim_athlete(spark, f"{scratch}/t4").collect())) == expected
     assert read_batches(spark, f"{scratch}/t4", RAW_SCHEMAS["athletes"]).count() == batches[0].unionAll(batches[1]).unionAll(batches[2]) \
