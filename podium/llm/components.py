@@ -1,53 +1,8 @@
-"""Connected components of a link table, and the links a dense block needs."""
+"""The links that a dense block of near copies needs."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from podium.session import checkpoint_dir
-
-
-def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
-    """Return ``node, component`` (smallest node id reachable) for every node
-    of ``links`` (columns ``a``, ``b``, longs). Self-links and rows with a null
-    end are ignored; an empty table gives an empty result.
-
-    Alternates two steps that rewire links towards the smallest neighbour:
-    larger neighbours move to it, then smaller ones do. Neither adds links, and
-    the table ends as one star per component after few rounds (none, when it
-    starts as stars). The smallest neighbours are checkpointed before they are
-    joined back, so adaptive execution can split a hub's links over tasks.
-    """
-    checkpoint_dir(links.sparkSession)
-    stars = (
-        links.where(F.col("a") != F.col("b"))
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct().checkpoint()
-    )
-    for _ in range(max_rounds):
-        # Stars are settled: every larger end has one link, and is nobody's smaller end.
-        parents = stars.select(F.col("b").alias("a"), F.lit(2).alias("n"))
-        ends = stars.select("a", F.lit(1).alias("n")).unionByName(parents.distinct())
-        if ends.groupBy("a").agg(F.count("*").alias("times"), F.min("n").alias("n")).where("times > 1 and n = 1").isEmpty():
-            break
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
-        moved = (
-            both.where(F.col("b") > F.col("a")).join(least, "a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
-        )
-        least = moved.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
-        stars = (
-            moved.join(least, "a").where(F.col("b") != F.col("m"))
-            .select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(least.withColumnRenamed("m", "b")).distinct().checkpoint()
-        )
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    hubs = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(hubs)
 
 
 def spanning_links(linked: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

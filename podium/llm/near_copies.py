@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.components import connected_components, spanning_links
+from podium.llm.components import spanning_links
 from podium.llm.text import word_hashes
+from podium.operators.graph import connected_components
 from podium.session import checkpoint_dir, run_folder
 
 #: A pair at similarity 0.8 shares none of 32 bands of 6 values with a chance of 6 in 100,000.

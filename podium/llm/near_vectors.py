@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.components import connected_components, spanning_links
+from podium.llm.components import spanning_links
+from podium.operators.graph import connected_components
 from podium.session import checkpoint_dir
 
 #: Vectors that the codebooks are fitted on at most; all vectors are indexed.

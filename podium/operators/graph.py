@@ -1,11 +1,10 @@
-"""Connected components of nodes linked by shared key values.
+"""Connected components of linked nodes, and of nodes linked by shared key values.
 
 Two nodes are linked when they hold the same non-NULL value in one of the key
-columns. Links are never listed pairwise: every iteration takes the minimum
-label inside each key group (an aggregation that combines map-side, so a hot
-key is never gathered in one task), gives every node the smallest label of
-its groups, then lets each node jump to its label's label. Labels only fall,
-and when none changes every component carries its smallest node id.
+columns. Links are never listed pairwise: all nodes that share the first key are
+replaced by the smallest of them, and each value of another key links what is left
+to one node only. Groups are formed by aggregations that combine map-side, so a hot
+key is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -15,7 +14,50 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import checkpoint_dir
+from podium.operators.aggregate import union_all
+from podium.session import checkpoint_dir, run_folder
+from podium.sources.tables import read_table, write_table
+
+
+def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """Return ``node, component`` (smallest node id reachable) for every node
+    of ``links`` (columns ``a``, ``b``, longs). Self-links and rows with a null
+    end are ignored; an empty table gives an empty result.
+
+    Alternates two steps that rewire links towards the smallest neighbour:
+    larger neighbours move to it, then smaller ones do. Neither adds links, and
+    the table ends as one star per component after few rounds (none, when it
+    starts as stars). The smallest neighbours are checkpointed before they are
+    joined back, so adaptive execution can split a hub's links over tasks.
+    """
+    checkpoint_dir(links.sparkSession)
+    stars = (
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct().checkpoint()
+    )
+    for _ in range(max_rounds):
+        # Stars are settled: every larger end has one link, and is nobody's smaller end.
+        parents = stars.select(F.col("b").alias("a"), F.lit(2).alias("n"))
+        ends = stars.select("a", F.lit(1).alias("n")).unionByName(parents.distinct())
+        if ends.groupBy("a").agg(F.count("*").alias("times"), F.min("n").alias("n")).where("times > 1 and n = 1").isEmpty():
+            break
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
+        moved = (
+            both.where(F.col("b") > F.col("a")).join(least, "a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
+        )
+        least = moved.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
+        stars = (
+            moved.join(least, "a").where(F.col("b") != F.col("m"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .unionByName(least.withColumnRenamed("m", "b")).distinct().checkpoint()
+        )
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    hubs = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(hubs)
 
 
 def _join_known(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
@@ -26,52 +68,35 @@ def _join_known(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     return joined.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
-def components_by_shared_keys(
-    nodes: DataFrame, node: str, keys: Sequence[tuple[str, Column]], max_iterations: int = 100
-) -> DataFrame:
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """The table as written to ``path``, in columns, which take less room than checkpoints."""
+    write_table(df, path)
+    return read_table(df.sparkSession, path, schema=df.schema)
+
+
+def components_by_shared_keys(nodes: DataFrame, node: str, keys: Sequence[tuple[str, Column]]) -> DataFrame:
     """Return ``node, component`` where component is the smallest node id of
     the node's connected component. ``node`` must be unique and not NULL.
 
-    ``keys`` are (name, expression) pairs; a NULL expression links nothing.
-    Each iteration's labels are checkpointed to the shared checkpoint folder,
-    which cuts the lineage and lets a lost executor resume from the last one.
+    ``keys`` are (name, expression) pairs; a NULL expression links nothing, and a
+    struct must have no NULL inside. Put the key first that links most nodes. Values
+    are compared by 128 bits of hashes. Only nodes of different first keys that share
+    another one take part in the search for components.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    key_names = [k for k, _ in keys]
-    keyed = nodes.select(F.col(node).alias("_node"), *[expr.alias(k) for k, expr in keys]).checkpoint(eager=True)
-    # A node that shares no key value with another node is a component of
-    # its own; only the others take part in the iterations. Group sizes are
-    # counted map-side and joined back, so a hot key costs no single task.
-    shared = F.lit(False)
-    flagged = keyed
-    for k in key_names:
-        sizes = keyed.where(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias(f"_size_{k}"))
-        flagged = _join_known(flagged, sizes, k)
-        shared = shared | (F.coalesce(F.col(f"_size_{k}"), F.lit(0)) > 1)
-    flagged = flagged.withColumn("_shared", shared).drop(*[f"_size_{k}" for k in key_names]).checkpoint(eager=True)
-    alone = flagged.where(~F.col("_shared")).select(F.col("_node").alias(node), F.col("_node").alias("component"))
-    labels = flagged.where(F.col("_shared")).drop("_shared") \
-        .withColumn("_label", F.col("_node")).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        current = labels
-        step = current.withColumn("_previous", F.col("_label"))
-        for k in key_names:
-            group_min = current.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_label").alias(f"_min_{k}"))
-            step = _join_known(step, group_min, k)
-        step = step.withColumn("_label", F.least("_label", *[F.col(f"_min_{k}") for k in key_names]))
-        step = step.drop(*[f"_min_{k}" for k in key_names])
-        jump = step.select(F.col("_node").alias("_via"), F.col("_label").alias("_via_label"))
-        step = (
-            step.join(jump, step["_label"] == jump["_via"], "left")
-            .withColumn("_label", F.least("_label", F.coalesce("_via_label", "_label")))
-            .drop("_via", "_via_label")
-        )
-        labels = step.checkpoint(eager=True)
-        if labels.where(F.col("_label") != F.col("_previous")).limit(1).count() == 0:
-            break
-        labels = labels.drop("_previous")
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-    linked = labels.select(F.col("_node").alias(node), F.col("_label").alias("component"))
-    return linked.unionByName(alone)
+    work = run_folder(nodes.sparkSession, "components")
+    first, *others = [k for k, _ in keys]
+    hashed = [F.when(v.isNotNull(), F.struct(F.xxhash64(v).alias("a"), F.xxhash64(F.lit(1), v).alias("b"))).alias(k) for k, v in keys]
+    keyed = _stored(nodes.select(F.col(node).alias("_node"), *hashed), f"{work}/keyed")
+    owners = keyed.where(F.col(first).isNotNull()).groupBy(first).agg(F.min("_node").alias("_owner"), F.count(F.lit(1)).alias("_n"))
+    owned = _join_known(keyed, owners.where("_n > 1").drop("_n"), first)
+    owned = _stored(owned.select("_node", F.coalesce("_owner", "_node").alias("_owner"), *others), f"{work}/owned")
+    links = []
+    for k in others:
+        ends = owned.where(F.col(k).isNotNull()).groupBy(k).agg(F.min("_owner").alias("b"), F.max("_owner").alias("_last"))
+        met = _join_known(owned.where(F.col(k).isNotNull()).select(k, "_owner"), ends.where("b < _last").drop("_last"), k)
+        links.append(met.where("b is not null").select(F.col("_owner").alias("a"), "b"))
+    if not links:
+        return owned.select(F.col("_node").alias(node), F.col("_owner").alias("component"))
+    found = connected_components(union_all(links)).where("node != component").withColumnRenamed("node", "_owner")
+    labelled = _join_known(owned.select("_node", "_owner"), found, "_owner")
+    return _stored(labelled.select(F.col("_node").alias(node), F.coalesce("component", "_owner").alias("component")), f"{work}/labelled")

@@ -64,6 +64,16 @@ def test_components_match_union_find(spark):
     assert {r.id: r.component for r in out.collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
 
 
+def test_only_groups_that_meet_take_part_in_the_search(spark, monkeypatch):
+    # Made-up nodes: 100 groups of 10 share key a; only two groups meet by key b.
+    df = spark.range(1000).selectExpr("id", "id % 100 AS a", "if(id IN (7, 208, 308), -1, id) AS b")
+    searched, search = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda links: searched.append(links.distinct().count()) or search(links))
+    out = graph.components_by_shared_keys(df, "id", [("ka", F.col("a")), ("kb", F.col("b"))])
+    assert {r.id: r.component for r in out.collect()} == {i: 7 if i % 100 == 8 else i % 100 for i in range(1000)}
+    assert searched[0] <= 2
+
+
 def _brute_force_clusters(rows):
     parent = {r[0]: r[0] for r in rows}
 
