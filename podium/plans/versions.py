@@ -1,8 +1,9 @@
 """Stored versions of a keyed table, and what changed between two of them.
 
-A version is stored in buckets of its keys, with one fingerprint per bucket. Two
-versions are compared by fingerprint first, and only the buckets that differ are
-read and joined. When little has changed, little is read.
+A version's rows fall into buckets by their keys, with one fingerprint per bucket.
+Every file is sorted by bucket, so storing a version moves no rows between tasks and
+a reader skips the parts of a file that hold other buckets. Two versions are compared
+by fingerprint first, and only the buckets that differ are read and joined.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ def store_version(table: DataFrame, key: str, path: str, buckets: int = BUCKETS)
     last, from the rows as stored, so a stopped run leaves no complete version."""
     if buckets < 1 or buckets & (buckets - 1):
         raise ValueError("the number of buckets must be a power of two")
-    placed = table.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).hint("rebalance", "_bucket")
-    write_table(placed, f"{path}/rows", partition_by=["_bucket"])
+    placed = table.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    write_table(placed.sortWithinPartitions("_bucket"), f"{path}/rows")
     # Hashing skips nulls, so where they are is hashed too.
     row = F.xxhash64(*table.columns, *[F.col(c).isNull() for c in table.columns])
     stored = _rows(table.sparkSession, path, table.schema).groupBy("_bucket").agg(F.bit_xor(row).alias("mark"), F.count(F.lit(1)).alias("n"))

@@ -106,6 +106,15 @@ def test_versions_report_each_change_and_read_changed_buckets_only(spark, scratc
     assert len(changes("none", "a")) == 400 and {c for _, c, _ in changes("a", "none")} == {"removed"}
 
 
+def test_storing_a_version_moves_no_rows_between_tasks(spark, scratch):
+    table = spark.range(0, 3000, 1, 3).selectExpr("id AS athlete_id", "spark_partition_id() AS part")
+    versions.store_version(table, "athlete_id", f"{scratch}/v", 16)
+    stored = spark.read.parquet(f"{scratch}/v/rows").withColumn("file", F.input_file_name()).collect()
+    files = {f: [r["_bucket"] for r in stored if r["file"] == f] for f in {r["file"] for r in stored}}
+    assert len(stored) == 3000 and len({(r["file"], r["part"]) for r in stored}) == len(files) == 3
+    assert all(buckets == sorted(buckets) for buckets in files.values())
+
+
 def test_bad_records_are_kept_with_file_and_text(spark, scratch):
     good = '"2","O""x, y","Male","AAA"," Land ","Judo","1996.0"'
     bad = ['"?3","n","Male","AAA","Land","Judo","1996.0"', '"4","n","Male","AAA","Land","Judo"', '"5",,,,,,"1990.0","x"', '6,n,,,,,"x,y"']
