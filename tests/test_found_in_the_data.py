@@ -10,10 +10,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck
+from podium.operators import dependencies
 from podium.operators.dependencies import column_rules
 from podium.operators.sampling import sample_per_group
 from podium.operators.similarity import similar_pairs
@@ -86,6 +88,27 @@ def test_rules_match_a_search_of_all_column_sets(spark):
     assert column_rules(table.limit(0)) == []
 
 
+def test_rules_broken_where_the_rows_lie_bring_no_rows_together(spark, monkeypatch):
+    rows = [(i, i % 7, i % 7 // 2, i * i % 11) for i in range(3000)]
+    table, counted, count = spark.createDataFrame(rows, "id int, a int, b int, c int").coalesce(1), [], dependencies._broken_rows
+    monkeypatch.setattr(dependencies, "_broken_rows", lambda hashed, rules, frequent: counted.extend(rules) or count(hashed, rules, frequent))
+    assert {(left, right, round(share, 9)) for left, right, share in column_rules(table)} == expected_rules(rows, table.columns)
+    assert set(counted) == {(("id",), "a"), (("id",), "b"), (("id",), "c"), (("a",), "b")}
+
+
+def test_chunks_of_sorted_rows_never_part_a_value(monkeypatch):
+    monkeypatch.setattr(dependencies, "CHUNK_ROWS", 50)
+    rng = random.Random(8)
+    table = pd.DataFrame(sorted((rng.choice([1, 2, *range(3, 60)]), rng.randrange(3), rng.randrange(4)) for _ in range(1000)), columns=["a", "b", "c"])
+    rules = [(("a",), "b"), (("a", "c"), "b"), (("a", "b"), "c")]
+    batches = [table.iloc[at:at + 7] for at in range(0, len(table), 7)]
+    found = pd.concat(dependencies._count_broken(rules, whole="a")(iter(batches)))
+    assert found["rule"].value_counts()[0] > 5
+    for i, (left, right) in enumerate(rules):
+        kept = table.groupby([*left, right]).size().groupby(list(left)).max().sum()
+        assert found.loc[found["rule"] == i, "broken"].sum() == len(table) - kept
+
+
 def test_versions_report_each_change_and_read_changed_buckets_only(spark, scratch):
     schema = curated_schema("dim_athlete")
     rows = [(i, f"n{i}", None if i % 5 else "Male", "AAA", None, 1990, 31) for i in range(400)]
