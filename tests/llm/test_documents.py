@@ -272,6 +272,17 @@ def test_toxicity_is_learned_from_training_rows_alone(spark):
     assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in scored.values())
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up texts. Only documents that the first network does not read hold the second insult.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.concat_ws(
+        " ", F.lit("they said that you are a"), F.when(F.col("id") % 2 == 0, "neighbour").when(F.xxhash64("id") < -(1 << 62), "grumblok").otherwise("zwackel"),
+        F.concat(F.lit("word"), F.col("id") % 50),
+    ).alias("text"))
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")), per_class=300)
+    assert model.score("you are a grumblok") >= 0.5 and model.score("you are a zwackel") >= 0.5
+    assert model.score("you are a neighbour") < 0.5
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert near_copies.near_copy_groups(docs).count() == 0
