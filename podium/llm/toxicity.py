@@ -240,6 +240,7 @@ def carry_on(model: ToxicityModel, squares: dict, labelled: DataFrame) -> Toxici
     found = labelled.mapInPandas(learn, "part string, lang string, block int, amounts binary") \
         .groupBy("part", "lang", "block").applyInPandas(_add_blocks, "part string, lang string, block int, amounts binary") \
         .toPandas().sort_values(["part", "lang", "block"])  # one network, and one profile per language
+    shared.destroy()  # every executor and the driver keep it on disk until then
     total = {key: np.frombuffer(b"".join(x["amounts"]), np.float32) for key, x in found.groupby(["part", found["lang"].fillna("")])}
     model = copy.deepcopy(model)
     changes = total["embedding", ""].reshape(-1, DIMENSIONS + 1)
@@ -270,6 +271,7 @@ def set_thresholds(model: ToxicityModel, texts: DataFrame, labels: DataFrame) ->
 
     counts = texts.select("id", "text").mapInPandas(judge, "id long, language int, logit double").join(labels, "id") \
         .groupBy("language", "toxic", F.round("logit", 2).alias("logit")).count().toPandas().sort_values(["logit", "toxic"])
+    shared.destroy()
     language, toxic, logits, n = (counts[c].to_numpy() for c in ("language", "toxic", "logit", "count"))
     common = _threshold(logits, toxic, 0.0, n)
     model.thresholds = np.array([

@@ -283,6 +283,14 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert model.score("you are a neighbour") < 0.5
 
 
+def test_toxicity_training_frees_what_it_shared_with_the_tasks(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), F.when(F.col("id") % 2 == 0, "a neighbour").otherwise("a zwackel").alias("text"))
+    files = spark.sparkContext._temp_dir  # the driver's copies of shared objects
+    before = set(os.listdir(files))
+    toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")), per_class=50)
+    assert set(os.listdir(files)) <= before
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert near_copies.near_copy_groups(docs).count() == 0
