@@ -57,7 +57,7 @@ class ToxicityModel:
     bias: np.ndarray
     output: np.ndarray
     offset: float = 0.0
-    profiles: np.ndarray = field(default_factory=lambda: np.zeros((3 * BUCKETS + 1, 1), np.float32))
+    profiles: np.ndarray = field(default_factory=lambda: np.zeros((BUCKETS + 1, 1), np.float32))  # by a word's first embedding row
     thresholds: np.ndarray = field(default_factory=lambda: np.zeros(1))
 
     @classmethod
@@ -87,7 +87,7 @@ class ToxicityModel:
 
     def learn_languages(self, counts: np.ndarray) -> None:
         """Set the profiles from how often each word occurs (rows) in each language."""
-        self.profiles = np.log(counts / counts.sum(axis=0)).astype(np.float32)
+        self.profiles = np.log(counts[:BUCKETS + 1] / counts.sum(axis=0)).astype(np.float32)
 
     def score(self, text: str | None) -> float:
         """Chance of toxicity; 0.5 is the threshold of the text's language."""

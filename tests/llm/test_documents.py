@@ -291,6 +291,13 @@ def test_toxicity_training_frees_what_it_shared_with_the_tasks(spark):
     assert set(os.listdir(files)) <= before
 
 
+def test_language_profiles_hold_only_rows_that_are_looked_up():
+    model = toxicity.ToxicityModel.fresh(np.random.default_rng(1))
+    model.learn_languages(np.ones((len(model.embedding), 2), np.float32))
+    assert model.profiles.shape == (toxicity.BUCKETS + 1, 2)
+    assert np.allclose(model.profiles, -np.log(len(model.embedding)))
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert near_copies.near_copy_groups(docs).count() == 0
