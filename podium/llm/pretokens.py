@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
+import string
 import unicodedata
 
 from tokenizers import Tokenizer
 
 from podium.llm.text import Memo
 
-_PLAIN = re.compile(r"(\w+)([!-&(-/:-@\[-^`{-~]*)")
+_MARKS = string.punctuation.replace("'", "").replace("_", "")
 
 
 class PlainWords:
@@ -38,13 +38,14 @@ class PlainWords:
         return pieces[0] if len(pieces) == 1 else None
 
     def _parts(self, word: str) -> list[str] | None:
-        found = _PLAIN.fullmatch(word)
-        if not found or not found[1].isalpha() or not unicodedata.is_normalized("NFC", word):
+        stem = word.rstrip(_MARKS)
+        if not stem.isalpha() or not unicodedata.is_normalized("NFC", word):
             return None
-        letters = [self.letters[c] for c in found[1]]
+        letters = list(map(self.letters.__getitem__, stem))
         if None in letters:
             return None
-        return ["".join(letters), found[2]] if found[2] else ["".join(letters)]
+        marks = word[len(stem):]
+        return ["".join(letters), marks] if marks else ["".join(letters)]
 
     def split(self, word: str) -> list[str] | None:
         return self._parts(word) if self.usable else None

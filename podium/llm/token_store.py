@@ -10,6 +10,7 @@ lies wherever Spark can write and survives lost executors.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,20 +40,25 @@ _SEGMENT = """part int, number int, dictionary string, first_id long, last_id lo
 class WordEncoder:
     """Ids of a text with an end id appended, as bytes. Words between ASCII
     spaces are encoded once and remembered: white space only separates tokens
-    in the vocabularies this serves, which the first call makes sure of."""
+    in the vocabularies this serves, which the first call makes sure of. So are
+    their pieces, as most new words are known ones with other capitals or marks."""
 
     def __init__(self, vocabulary: str, end_id: int):
         self.library, self.end = Tokenizer.from_file(vocabulary), np.uint32(end_id).tobytes()
         if self._ids("a b,\n c") != self._ids("a") + self._ids("b,") + self._ids("c"):
             raise ValueError("white space is part of this vocabulary's tokens")
-        self.plain = PlainWords(self.library)
-        self.words = Memo(self._word, limit=500_000)
+        self.plain, self.model = PlainWords(self.library), self.library.model
+        self.words, self.pieces = Memo(self._word, limit=500_000), Memo(self._piece)
 
     def _word(self, word: bytes) -> bytes:
         pieces = self.plain.split(word.decode())
         if pieces is None:
             return self._ids(word.decode())
-        return np.array([t.id for p in pieces for t in self.library.model.tokenize(p)], "<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, pieces))
+
+    def _piece(self, piece: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

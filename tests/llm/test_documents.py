@@ -298,6 +298,13 @@ def test_language_profiles_hold_only_rows_that_are_looked_up():
     assert np.allclose(model.profiles, -np.log(len(model.embedding)))
 
 
+def test_words_that_differ_in_capitals_or_marks_are_encoded_once():
+    encoder, said = token_store.WordEncoder(VOCABULARY, 1), "Neighbour neighbour, NEIGHBOUR. it's x_y 4.0, Été,"
+    ids = Tokenizer.from_file(VOCABULARY).encode(said, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode(said), "<u4").tolist() == [*ids, 1]
+    assert [p for p in encoder.pieces if p.startswith("neigh")] == ["neighbour"]
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], DOCS)
     assert near_copies.near_copy_groups(docs).count() == 0
